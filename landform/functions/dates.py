@@ -72,7 +72,7 @@ def parse_long_date(c: Column) -> Column:
     bad = c.isNull() | (t == "") | F.lower(t).isin("nan", "null") | ~t.contains(",")
     day_part = F.trim(F.split(t, ",").getItem(1))
     no_ordinal = F.regexp_replace(day_part, r"(\d+)(st|nd|rd|th)\b", "$1")
-    return F.when(~bad, F.try_to_date(F.regexp_replace(no_ordinal, r"\s+", " "), F.lit("MMMM d yyyy")))
+    return F.when(~bad, F.try_to_date(F.regexp_replace(no_ordinal, r"\s+", " "), "MMMM d yyyy"))
 
 
 def format_ymd_no_pad(d: Column) -> Column:
