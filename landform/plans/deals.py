@@ -279,3 +279,70 @@ def run_approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame
     stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__filled").cast("bigint").alias("filled"),
                                  F.col(f"{c}__distinct").cast("bigint").alias("approx_distinct")) for c in PROFILE_COLUMNS])
     return row.select(F.inline(stacked))
+
+
+TENANT_SALT_BUCKETS = 8
+
+
+def split_by_tenant(df: DataFrame, path: str, tenant_col: str = "account", salt_buckets: int = TENANT_SALT_BUCKETS) -> DataFrame:
+    """Write rows as one folder per tenant, replacing only the tenants present; rows per tenant read back.
+
+    Rows are spread over (tenant, salt) before writing, so a tenant holding a large share of
+    the rows is written by several tasks while small tenants still get few files.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns[:1]), F.lit(salt_buckets))
+    spread = df.repartition(tenant_col, salt)
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tenant_col).parquet(path))
+    stored = df.sparkSession.read.parquet(path)
+    tenants = [r[0] for r in df.select(tenant_col).distinct().collect()]
+    return stored.filter(F.col(tenant_col).isin(tenants)).groupBy(tenant_col).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_tenant_split_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal records written as one dataset per tenant, with rows per tenant."""
+    from landform.session import output_dir
+    return split_by_tenant(_deals(spark, data_dir), output_dir(spark, "deals_by_tenant"))
+
+
+# Fixed vendor code maps: deal status codes to Portuguese labels, and numeric status codes to names.
+STATUS_LABELS = {"open": "aberto", "won": "ganho", "lost": "perdido", "deleted": "excluido"}
+STATUS_NAMES = {"1": "Em andamento", "2": "Ganha", "3": "Perdida", "4": "Cancelada", "5": "Prorrogada"}
+
+
+def decode_codes(c, mapping: dict, fallback_prefix: str | None = None):
+    """Code to label through a fixed map; unknown codes stay as they are or become '<prefix>{code}'."""
+    table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    fallback = c if fallback_prefix is None else F.concat(F.lit(fallback_prefix), c)
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(F.try_element_at(table, c), fallback))
+
+
+def run_decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal status codes replaced by labels from fixed code maps."""
+    s = F.col("status")
+    return _deals(spark, data_dir).select("record_id", "status", decode_codes(s, STATUS_LABELS).alias("status_label"),
+                                          decode_codes(F.trim(s), STATUS_NAMES, "Status ").alias("status_text"))
+
+
+def select_properties(df: DataFrame, requested, essential=(), exclude=(), rename=None, base=()) -> DataFrame:
+    """Keep requested and essential columns that exist, drop names matching an exclusion pattern,
+    rename, and order base columns first with the rest sorted."""
+    import re
+    wanted = [c for c in dict.fromkeys([*essential, *requested]) if c in df.columns]
+    kept = [c for c in wanted if c in essential or not any(re.search(p, c) for p in exclude)]
+    rename = rename or {}
+    names = {c: rename.get(c, c) for c in kept}
+    first = [c for c in kept if names[c] in base or c in base]
+    rest = sorted((c for c in kept if c not in first), key=lambda c: names[c])
+    first.sort(key=lambda c: list(base).index(names[c]) if names[c] in base else list(base).index(c))
+    return df.select(*[F.col(c).alias(names[c]) for c in [*first, *rest]])
+
+
+DEAL_PROPERTIES = ("title", "amount", "currency", "status", "dealstage", "hs_deal_stage_id", "hs_pipeline_stage",
+                   "pipeline", "owner_id", "contact_id", "close_date", "lost_reason", "hs_analytics_source")
+DEAL_ESSENTIALS = ("record_id", "deal_id", "account", "updated_at")
+
+
+def run_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal properties: requested and essential ones that exist, without internal stage fields, renamed."""
+    return select_properties(_deals(spark, data_dir), DEAL_PROPERTIES, DEAL_ESSENTIALS, exclude=(r"^hs_",),
+                             rename={"dealstage": "stage", "owner_id": "owner"}, base=("record_id", "deal_id", "account"))
