@@ -29,6 +29,20 @@ def json_kind(v: Column) -> Column:
             .otherwise(F.lit("scalar")))
 
 
+def child_kind(raw: Column, v: Column) -> Column:
+    """Kind of a child value from its raw text and its variant.
+
+    Only text starting with '{' or '[' pays for a shallow variant cast; a string whose content
+    merely looks like JSON is told apart by that cast failing.
+    """
+    first = F.substring(raw, 1, 1)
+    return (F.when(raw.isNull(), F.lit("null"))
+            .when((first == "{") & F.try_variant_get(v, "$", OBJ_TYPED).isNotNull(), F.lit("object"))
+            .when((first == "[") & F.try_variant_get(v, "$", ARR_TYPED).isNotNull(), F.lit("array"))
+            .when(F.schema_of_variant(v) == "STRING", F.lit("string"))
+            .otherwise(F.lit("scalar")))
+
+
 def text_kind(raw: Column) -> Column:
     """Kind of a JSON text value (null for invalid text)."""
     v = F.try_parse_json(raw)
@@ -72,13 +86,14 @@ def _expand_level(nodes: Column, index_base: int, index_suffix: bool, expand_arr
     def children(p):
         keep = F.array(node(p["name"], p["idx"], p["key"], p["kind"], p["raw"]).withField("marker", p["marker"]))
         from_object = F.transform(F.map_keys(p["ms"]), lambda k, i: node(
-            _join(p["name"], k), p["idx"], k, json_kind(F.get(F.map_values(p["mv"]), i)), F.get(F.map_values(p["ms"]), i)))
+            _join(p["name"], k), p["idx"], k, child_kind(F.get(F.map_values(p["ms"]), i), F.get(F.map_values(p["mv"]), i)),
+            F.get(F.map_values(p["ms"]), i)))
 
         def element(s, i):
             pos = i + F.lit(index_base)
             name = p["name"] if index_suffix else _join(p["name"], pos.cast("string"))
             idx = F.array_append(p["idx"], pos) if index_suffix else p["idx"]
-            return node(name, idx, F.lit(None).cast("string"), json_kind(F.get(p["av"], i)), s)
+            return node(name, idx, F.lit(None).cast("string"), child_kind(s, F.get(p["av"], i)), s)
 
         from_array = F.transform(p["at"], element)
         marker = F.array(node(p["name"], p["idx"], p["key"], p["kind"], p["raw"], marker=True))
@@ -109,9 +124,15 @@ def walk(raw: Column, index_base: int = 1, index_suffix: bool = False, expand_ar
     the ``opaque_keys`` pattern (such as id-keyed custom field maps) stay whole as one leaf.
     """
     nodes = root_node(raw)
-    for _ in range(max_depth):
-        nodes = _expand_level(nodes, index_base, index_suffix, expand_arrays, markers, opaque_keys)
     open_kinds = list(CONTAINERS) if expand_arrays else ["object"]
+
+    def pending(ns):
+        return F.exists(ns, lambda n: n["kind"].isin(open_kinds) & ~n["marker"])
+
+    for _ in range(max_depth):
+        # a level does no work for records that have no open containers left
+        nodes = let(nodes, lambda ns: F.when(pending(ns), _expand_level(
+            ns, index_base, index_suffix, expand_arrays, markers, opaque_keys)).otherwise(ns))
     message = F.lit(f"JSON nested deeper than max_depth={max_depth}")
     return let(nodes, lambda ns: F.when(F.exists(ns, lambda n: n["kind"].isin(open_kinds) & ~n["marker"]),
                                         F.raise_error(message)).otherwise(ns))

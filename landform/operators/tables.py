@@ -15,7 +15,7 @@ MAX_COLUMNS = 5000
 
 def leaf_names(records: DataFrame, opaque_keys: str | None = fl.HASH_KEYS) -> list[str]:
     """Distinct leaf names of the records (the width of their flat table), bounded by ``MAX_COLUMNS``."""
-    with_l = fl.with_leaves(records, opaque_keys=opaque_keys)
+    with_l = records if "leaves" in records.columns else fl.with_leaves(records, opaque_keys=opaque_keys)
     names = [r[0] for r in with_l.select(F.explode(F.transform("leaves", lambda x: x["name"]))).distinct()
              .limit(MAX_COLUMNS + 1).collect()]
     if len(names) > MAX_COLUMNS:
@@ -26,8 +26,8 @@ def leaf_names(records: DataFrame, opaque_keys: str | None = fl.HASH_KEYS) -> li
 def wide_table(records: DataFrame, keys, names, pascal_case: bool = False,
                opaque_keys: str | None = fl.HASH_KEYS) -> DataFrame:
     """Key columns plus one text column per leaf name (normalised, collision-free), in one projection."""
-    leaves = fl.with_leaves(records, opaque_keys=opaque_keys).withColumn(
-        "_m", F.map_from_entries(F.col("leaves")))
+    with_l = records if "leaves" in records.columns else fl.with_leaves(records, opaque_keys=opaque_keys)
+    leaves = with_l.withColumn("_m", F.map_from_entries(F.col("leaves")))
     renamed = fl.unique_names(names, pascal_case)
     return leaves.select(*keys, *[newlines_to_spaces(F.col("_m")[n]).alias(renamed[n]) for n in names])
 

@@ -41,7 +41,7 @@ def load_pages(pages: DataFrame, root: str) -> DataFrame:
     spark = pages.sparkSession
     rejected = pg.rejected_pages(pages)
     replace_table(rejected, f"{root}/quarantine")
-    recs = all_records(pages).persist()
+    recs = fl.with_leaves(all_records(pages), opaque_keys=fl.HASH_KEYS).persist()
     groups = [(r["source"], r["entity"]) for r in recs.select("source", "entity").distinct().collect()]
     widths = []
     for source, entity in sorted(groups):
@@ -83,6 +83,7 @@ def run_api_pages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_normalize_records(spark: SparkSession, data_dir: str, source: str = "imobrix") -> DataFrame:
     """One source's records as one flat table: clean names, flatten, coerce types, drop empty columns."""
     recs = pg.page_records(read_table(spark, data_dir, "landed_pages").filter(F.col("source") == source))
+    recs = fl.with_leaves(recs, opaque_keys=fl.HASH_KEYS).persist()
     names = tb.leaf_names(recs)
     wide = tb.wide_table(recs, ["page_id", "position"], names, pascal_case=source in fl.PASCAL_CASE_SOURCES).persist()
     table, _ = tb.typed(wide, [c for c in wide.columns if c not in ("page_id", "position")], keep=["page_id", "position"])
