@@ -1,11 +1,11 @@
-"""DuckDB reference SQL for queries whose result plain SQL can state; used by the tests."""
+"""DuckDB SQL stating the expected result of queries that plain SQL can express; used by the tests."""
 
 from __future__ import annotations
 
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Map query name to the text of its ``<name>.sql`` file in this package."""
     out = {}
     for entry in resources.files(__package__).iterdir():

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from landform.plans import contacts, deals, ads, stages, tasks
-from landform.sql import reference_sql
+from landform.sql import expected_sql
 
 QUERIES = {
     "owner_lookup": deals.run_owner_lookup,
@@ -27,12 +27,12 @@ def normalise(v):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, sf, name):
+def test_query_matches_expected_sql(spark, data_root, sf, name):
     folder = f"{data_root}/{sf}"
     con = duckdb.connect()
     for table in ("crm_deals", "crm_users", "crm_contacts", "lead_fields", "ad_insights", "deal_stages", "task_export"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    want = con.execute(reference_sql()[name]).fetchall()
+    want = con.execute(expected_sql()[name]).fetchall()
     df = QUERIES[name](spark, folder)
     got = [tuple(r) for r in df.collect()]
     def key(row):
