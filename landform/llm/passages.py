@@ -213,8 +213,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         flat, offsets = text_bytes(doc.field(text_column))
         at, begin, end = (B.joined(removed[c], np.int64) for c in ("rows", "starts", "ends"))
         base = offsets[np.searchsorted(rows["row"].to_numpy(), at)]
-        change = np.bincount(base + begin, minlength=len(flat) + 1) - np.bincount(base + end + length - 1, minlength=len(flat) + 1)
-        out = np.cumsum(change)[:len(flat)] > 0
+        change = np.zeros(len(flat) + 1, np.int32)
+        np.add.at(change, base + begin, 1)
+        np.add.at(change, base + end + length - 1, -1)
+        out = np.cumsum(change, out=change)[:len(flat)] > 0
         opens, closes = out.copy(), out.copy()
         opens[1:] &= ~out[:-1]
         closes[:-1] &= ~out[1:]
@@ -224,7 +226,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         first, last = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         of = np.searchsorted(offsets, first, "right") - 1
         spans = pa.StructArray.from_arrays([pa.array(first - offsets[of]), pa.array(last - offsets[of])], ["start", "end"])
-        left = np.concatenate([[0], np.cumsum(~out)])[offsets].astype(np.int32)
+        change[0] = 0
+        np.cumsum(~out, out=change[1:])
+        left = change[offsets]
         kept = pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(left), pa.py_buffer(flat[~out])])
         lists = pa.ListArray.from_arrays(np.searchsorted(first, offsets).astype(np.int32), spans)
         return pa.table([*(doc.field(n) for n in names), kept, lists], names=[*names, "kept", "removed"])
