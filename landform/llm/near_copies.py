@@ -22,57 +22,51 @@ from landform.llm.components import components, written
 SEEDS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 #: Sets of one tile side; larger groups are spread over several tiles.
 TILE = 1000
-SETS = "block long, row long, n int, hash long, members binary, bits binary, mins binary"
+SETS = "block long, row long, n int, hash long, top int, members binary, bits binary, mins binary, early binary"
 
 
 def _signature(members: np.ndarray) -> np.ndarray:
-    """Bitmap with a bit for each hash, of as many bits as members at least."""
-    width = 64 << max(0, int(len(members) - 1).bit_length() - 6)
+    """Bitmap with a bit for each hash, of four times as many bits as members at least."""
+    width = 64 << max(0, int(4 * len(members) - 1).bit_length() - 6)
     bits = np.zeros(width, np.uint8)
     bits[(members & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little")
 
 
-def _bitmaps(column) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
-
-
-def _folded(maps: list[np.ndarray], width: int) -> np.ndarray:
-    return np.stack([np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in maps])
-
-
 def shingled(stored: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size of every document's set; members, bitmap and smallest hashes too where it may have a partner."""
+    """Size of every document's set; more of it where it may have a partner.
+
+    That is its members, bitmap and smallest hashes, ``top`` (members that others hold too) and ``early``: the first of those, in
+    order of hash, from which on enough are left for a partner.
+    """
     buckets = B.partitions(stored.sparkSession)
-    half = lambda hashes: hashes >> np.uint64(63) == 0
 
     def send(group: pa.Table) -> pa.Table:
         flat, offsets = text_bytes(group["c1"])
         hashes, _ = shingle_sets(lower_ascii(flat), offsets, words)
-        return B.send_keys(group["block"][0].as_py(), mix(hashes[half(hashes)]), buckets)
+        return B.send_keys(group["block"][0].as_py(), mix(hashes), buckets)
 
     def judge(docs: pa.Table, answers: pa.Table) -> pa.Table:
         flat, offsets = text_bytes(docs["c1"])
         hashes, bounds = shingle_sets(lower_ascii(flat), offsets, words)
-        asked = np.flatnonzero(half(hashes))
-        keys = mix(hashes[asked])
+        keys = mix(hashes)
         held = B.is_shared(keys, answers, buckets)
         ordered = np.sort(keys)
         twice = ordered[1:][ordered[1:] == ordered[:-1]]
         if len(twice):
             held |= twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
-        lone = np.zeros(len(hashes) + 1, np.int64)
-        lone[asked + 1] = ~held
         n = np.diff(bounds)
-        lone = np.diff(np.cumsum(lone)[bounds])
-        may = (n > 0) & (100 * (n - lone) >= percent * n)
-        out = [[], [], [], []]
+        top = np.diff(np.concatenate([[0], np.cumsum(held)])[bounds])
+        may = (n > 0) & (100 * top >= percent * n)
+        out = [[], [], [], [], [], []]
         for i, some in enumerate(may.tolist()):
             own = hashes[bounds[i]:bounds[i + 1]]
             out[0].append(int(mix(np.bitwise_xor.reduce(mix(own))[None] + np.uint64(len(own)))[0].view(np.int64)) if some else None)
-            out[1].append(B.packed(own) if some else None)
-            out[2].append(B.packed(_signature(own)) if some else None)
-            out[3].append(B.packed([mix(own ^ s).min() for s in SEEDS]) if some else None)
+            out[1].append(int(top[i]) if some else None)
+            out[2].append(B.packed(own) if some else None)
+            out[3].append(B.packed(_signature(own)) if some else None)
+            out[4].append(B.packed([mix(own ^ s).min() for s in SEEDS]) if some else None)
+            out[5].append(B.packed(own[held[bounds[i]:bounds[i + 1]]][:top[i] - -(-percent * n[i] // 100) + 1]) if some else None)
         return B.table(SETS, [docs["block"].to_numpy(), docs["row"].to_numpy(), n, *out])
 
     shared = B.shared_keys(stored.groupBy("block").applyInArrow(send, B.SENT))
@@ -96,45 +90,59 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def met_in_tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different groups that may be similar, by common early shingles, size bands and bitmaps."""
+    """Pairs in different groups that may be similar: by common early shingles, size bands and bitmaps.
+
+    Sets that share an early shingle meet in tiles of like size. A pair is dropped when what both have left from that shingle on
+    is too little, then when the bits that only one of them has show that too few members can be common.
+    """
     def early(batches):
         for batch in batches:
-            hashes, keys = [], []
-            for h, x in zip(batch["hash"].to_pylist(), batch["members"].to_pylist()):
-                own = np.frombuffer(x, np.int64)
-                keys.append(own[:len(own) - -(-percent * len(own) // 100) + 1])
-                hashes.append(np.full(len(keys[-1]), h))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes or [[]]), pa.int64()), pa.array(np.concatenate(keys or [[]]), pa.int64())], ["hash", "key"])
-
-    entries = sets.select("hash", "members").mapInArrow(early, "hash long, key long").join(groups, "hash")
+            keys, counts = B.joined(batch["early"], np.int64), B.sizes(batch["early"], np.int64)
+            of = np.repeat(np.arange(len(counts)), counts)
+            left = batch["top"].to_numpy()[of] - (np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts))
+            yield pa.RecordBatch.from_arrays([pa.array(batch["hash"].to_numpy()[of]), pa.array(batch["n"].to_numpy()[of]), pa.array(keys), pa.array(left.astype(np.int32))], ["hash", "n", "key", "left"])
+
+    entries = sets.select("hash", "n", "top", "early").mapInArrow(early, "hash long, n int, key long, left int").join(groups, "hash")
     entries = written(entries, "early-shingles")
-    mixed = entries.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    mixed = entries.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("all")).where("x < y").select("key", F.ceil(F.col("all") / TILE).cast("int").alias("parts"))
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
-    met = entries.join(mixed, "key").join(sets.select("hash", "n", "bits"), "hash").withColumn("band", F.explode(F.array(band, band + 1)))
-    size = met.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     part = F.pmod("hash", "parts").cast("int")
-    tiled = (met.join(size, ["key", "band"]).withColumn("part", part)
+    tile = F.struct("key", "band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    tiled = (entries.join(mixed, "key").withColumn("band", F.explode(F.array(band, band + 1))).withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("key", "band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "hash", "component", "n", "bits"))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        n, hashes, group, part = (tile[c].to_numpy() for c in ("n", "hash", "component", "part"))
-        maps = _bitmaps(tile["bits"])
-        maps = _folded(maps, min(map(len, maps)))
-        i, j = tile["i"][0].as_py(), tile["j"][0].as_py()
-        right = np.flatnonzero(part == j)
-        out = []
-        for x in np.flatnonzero(part == i):
-            y = right[group[right] != group[x]]
-            if i == j:
-                y = y[y > x]
-            least = np.minimum(n[x] - np.bitwise_count(maps[x] & ~maps[y]).sum(1, dtype=np.int64), n[y] - np.bitwise_count(~maps[x] & maps[y]).sum(1, dtype=np.int64))
-            y = y[100 * least >= percent * (n[x] + n[y] - least)]
-            out.append(np.stack([np.minimum(hashes[x], hashes[y]), np.maximum(hashes[x], hashes[y])]))
-        a, b = np.concatenate(out, axis=1) if out else ([], [])
-        return B.table("a long, b long", [a, b])
-
-    return tiled.groupBy("key", "band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+             .select(F.xxhash64(tile).alias("tile"), "hash", "component", "n", "left").withColumn("bucket", F.pmod("tile", F.lit(4 * B.partitions(sets.sparkSession)))))
+
+    def meet(group: pa.Table) -> pa.Table:
+        group = group.sort_by("tile")
+        tile, hashes, component, n, left = (group[c].to_numpy() for c in ("tile", "hash", "component", "n", "left"))
+        n, left, found, here, step = n.astype(np.int64), left.astype(np.int64), [], np.arange(len(tile)), 1
+        while True:
+            here = here[here + step < len(tile)]
+            here = here[tile[here] == tile[here + step]]
+            if not len(here):
+                break
+            there = here + step
+            good = (component[here] != component[there]) & ((100 + percent) * np.minimum(left[here], left[there]) >= percent * (n[here] + n[there]))
+            found.append(np.stack([np.minimum(hashes[here], hashes[there]), np.maximum(hashes[here], hashes[there])])[:, good])
+            step += 1
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        return B.table("a long, b long", list(pairs))
+
+    def bound(batches):
+        for batch in batches:
+            keep = []
+            for x, y, m, n in zip(*(batch[c].to_pylist() for c in ("x", "y", "m", "n"))):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                width = min(len(x), len(y))
+                x, y = (np.bitwise_or.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
+                common = min(m - int(np.bitwise_count(x & ~y).sum()), n - int(np.bitwise_count(y & ~x).sum()))
+                keep.append(100 * common >= percent * (m + n - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = tiled.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    bits = sets.select("hash", "n", "bits")
+    full = pairs.join(bits.toDF("b", "n", "y"), "b").join(bits.toDF("a", "m", "x"), "a")
+    return full.select("a", "b", "m", "n", "x", "y").mapInArrow(bound, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -148,7 +156,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     stored = B.store_blocks(docs)
     known = written(shingled(B.narrow(stored, id_column, text_column), words, percent), "shingle-sets")
     ids = B.narrow(stored, id_column).select("row", F.col("c0").alias("id"))
-    sets = written(known.where("hash is not null").groupBy("hash").agg(*(F.first(c).alias(c) for c in ("n", "members", "bits", "mins"))), "different-sets")
+    sets = written(known.where("hash is not null").groupBy("hash").agg(*(F.first(c).alias(c) for c in ("n", "top", "members", "bits", "mins", "early"))), "different-sets")
 
     def least(batches):
         for batch in batches:
