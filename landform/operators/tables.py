@@ -10,17 +10,11 @@ from landform.functions.text import newlines_to_spaces
 from landform.operators import flatten as fl
 from landform.operators import profile as prof
 
-MAX_COLUMNS = 5000
-
 
 def leaf_names(records: DataFrame, opaque_keys: str | None = fl.HASH_KEYS) -> list[str]:
-    """Distinct leaf names of the records (the width of their flat table), bounded by ``MAX_COLUMNS``."""
+    """Distinct leaf names of the records (the width of their flat table)."""
     with_l = records if "leaves" in records.columns else fl.with_leaves(records, opaque_keys=opaque_keys)
-    names = [r[0] for r in with_l.select(F.explode(F.transform("leaves", lambda x: x["name"]))).distinct()
-             .limit(MAX_COLUMNS + 1).collect()]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"flattened table wider than {MAX_COLUMNS} columns")
-    return sorted(names)
+    return sorted(r[0] for r in with_l.select(F.explode(F.transform("leaves", lambda x: x["name"]))).distinct().collect())
 
 
 def wide_table(records: DataFrame, keys, names, pascal_case: bool = False,
@@ -51,12 +45,17 @@ def cast_to(c: Column, warehouse_type: str) -> Column:
 
 
 def typed(df: DataFrame, columns, keep=()) -> tuple[DataFrame, list]:
-    """Infer one type per column over the whole column (one aggregate) and apply it."""
+    """Infer one type per column over the whole column (one aggregate) and apply it.
+
+    A column of which a cast would lose any filled cell stays text.
+    """
     cols = [c for c in columns]
     if not cols:
         return df, []
     names, stats = prof.column_stats(df, cols)
     types = prof.infer_types(names, stats)
+    lost = [F.count_if((F.trim(F.col(f"`{n}`")) != "") & cast_to(F.col(f"`{n}`"), t).isNull()) for _, n, t in types]
+    types = [(i, n, "STRING" if gone else t) for (i, n, t), gone in zip(types, df.agg(*lost).first())]
     out = df.select(*keep, *[cast_to(F.col(f"`{n}`"), t).alias(n) for _, n, t in types])
     return out, types
 

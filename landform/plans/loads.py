@@ -108,7 +108,7 @@ def child_rows(rows: DataFrame) -> DataFrame:
     return out.withColumn("row_id", F.coalesce(own, derived)).drop("_pos", "_path")
 
 
-def split_relational(records: DataFrame, max_levels: int = 8) -> DataFrame:
+def split_relational(records: DataFrame) -> DataFrame:
     """All rows of the table family: the entity's parent rows and every nested list-of-objects table.
 
     Each row carries its own ``row_id`` (the record's ``id``, else derived from the parent key
@@ -119,7 +119,7 @@ def split_relational(records: DataFrame, max_levels: int = 8) -> DataFrame:
                            F.lit(None).cast("string").alias("parent_table"), F.lit(None).cast("string").alias("parent_row_id"),
                            "record", F.coalesce(F.get_json_object("record", "$.id"), derived).alias("row_id"))
     levels = [level]
-    for _ in range(max_levels):
+    while True:
         level = child_rows(level.select("account", "source", "table_name", "row_id", "record")).persist()
         if level.isEmpty():
             break

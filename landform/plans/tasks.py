@@ -83,7 +83,8 @@ def run_task_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("task_id", F.col("root_id").alias("root_task_id"), "depth")
 
 
-CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_delimited(df: DataFrame, path: str, table_name: str) -> DataFrame:

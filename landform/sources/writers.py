@@ -13,6 +13,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target)
+
+
 def replace_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> str:
     """Replace the table at ``path`` without deleting it first.
 
@@ -28,13 +34,16 @@ def replace_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parqu
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
     fs, target, jvm = _fs(spark, path)
-    moved_old = False
-    if fs.exists(target):
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous))
-        moved_old = True
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    staged, old = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(previous)
+    moved_old = fs.exists(target)
+    if moved_old and not fs.rename(target, old):
+        raise OSError(f"could not move the old table at {path} aside; the new one is in {staging}")
+    if not fs.rename(staged, target):
+        if moved_old:
+            fs.rename(old, target)
+        raise OSError(f"could not move the new table to {path}; it is in {staging}")
     if moved_old:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(previous), True)
+        fs.delete(old, True)
     return path
 
 
