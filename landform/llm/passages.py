@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landform.llm import blocks as B
-from landform.llm.arrays import BASE, VALUES, mix, slices, span_hashes, text_bytes
+from landform.llm.arrays import BASE, VALUES, mix, release_memory, slices, span_hashes, text_bytes
 
 GRAM = 24
 BATCH = 200_000
@@ -251,6 +251,7 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
             columns = [batch[c] for c in names]
             columns[place] = pa.array(texts, batch[text_column].type)
             yield pa.RecordBatch.from_arrays(columns, names).filter(pc.invert(gone))
+        release_memory()
 
     names = [c for c in docs.columns if c not in ("kept", "removed")]
     clash = {c: f"own_{c}" for c in ("kept", "removed") if c in docs.columns}

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landform.llm import range_coder
-from landform.llm.arrays import slices, text_bytes
+from landform.llm.arrays import release_memory, slices, text_bytes
 from landform.llm.blocks import packed, partitions, table
 from landform.llm.token_ids import encoder
 
 #: Ids in a frame, unless one document alone has more.
 FRAME = 2048 * range_coder.BLOCK
 #: Bytes of text encoded at once.
-TEXT_SLICE = 8 << 20
+TEXT_SLICE = 2 << 20
 #: Frames whose first places are broadcast, 16 bytes each; places of more are joined by a shuffle.
 BROADCAST_FRAMES = 500_000
 FILE = "shard int, frame int, n_tokens long, ids binary, lengths binary, data binary"
@@ -29,6 +29,7 @@ def encoded(column: pa.Array, tokenizer: str):
     _, offsets = text_bytes(column)
     for a, b in slices(offsets, TEXT_SLICE):
         yield a, encoder(tokenizer).encode(column.slice(a, b - a))
+    release_memory()
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept by each Python worker before it starts anew: bounds its memory, changes no result.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 600_000
 #: Closing marks that such a tokenizer always splits from a letter before them.
 MARKS = ".,;:!?|#$%&*)"
 _CUT = re.compile(r"(?<=\S)(?= )")
