@@ -2,8 +2,8 @@
 
 No pair above the threshold is missed. First, each document learns which of its shingles others hold; one that
 shares too few can't reach the threshold with anyone. Equal sets count once. Sets with a common smallest hash are
-compared with the first of them, which unites large groups of near copies in a few comparisons each. What is left
-are pairs in different groups. Two similar sets have a shingle in common among the first quarter of either, so sets
+compared with the most ordinary of them, the one with the fewest members of its own, which unites large groups of near copies in
+a few comparisons each. What is left are pairs in different groups. Two similar sets have a shingle in common among the first quarter of either, so sets
 meet at those shingles, in tiles of like size, where bitmaps bound the overlap before sorted sets are intersected.
 """
 
@@ -104,27 +104,37 @@ def met_in_tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     entries = sets.select("hash", "n", "top", "early").mapInArrow(early, "hash long, n int, key long, left int").join(groups, "hash")
     entries = written(entries, "early-shingles")
-    mixed = entries.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("all")).where("x < y").select("key", F.ceil(F.col("all") / TILE).cast("int").alias("parts"))
+    # the largest group at a shingle never meets itself: its parts come after those of all others, and only meet them
+    held = entries.groupBy("key", "component").agg(F.count("*").alias("size"))
+    mixed = held.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all")).where("main.size < all")
+    split = F.col("all") > TILE
+    mixed = mixed.select("key", F.when(split, F.col("main.component")).alias("main"), F.when(split, F.ceil(F.col("main.size") / TILE)).otherwise(0).cast("int").alias("own"),
+                         F.when(split, F.ceil((F.col("all") - F.col("main.size")) / TILE)).otherwise(1).cast("int").alias("parts"))
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
-    part = F.pmod("hash", "parts").cast("int")
+    is_main = F.col("component").eqNullSafe(F.col("main"))
+    part = F.when(is_main, F.col("parts") + F.pmod("hash", "own")).otherwise(F.pmod("hash", "parts")).cast("int")
+    last = F.col("parts") - 1 + F.when(is_main, 0).otherwise(F.col("own"))
     tile = F.struct("key", "band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     tiled = (entries.join(mixed, "key").withColumn("band", F.explode(F.array(band, band + 1))).withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
              .select(F.xxhash64(tile).alias("tile"), "hash", "component", "n", "left").withColumn("bucket", F.pmod("tile", F.lit(4 * B.partitions(sets.sparkSession)))))
 
     def meet(group: pa.Table) -> pa.Table:
-        group = group.sort_by("tile")
+        group = group.sort_by([("tile", "ascending"), ("component", "ascending")])
         tile, hashes, component, n, left = (group[c].to_numpy() for c in ("tile", "hash", "component", "n", "left"))
-        n, left, found, here, step = n.astype(np.int64), left.astype(np.int64), [], np.arange(len(tile)), 1
+        n, left, found, here = n.astype(np.int64), left.astype(np.int64), [], np.arange(len(tile))
+        # each set meets those after its own group in the tile
+        ends = np.append(np.flatnonzero((tile[1:] != tile[:-1]) | (component[1:] != component[:-1])) + 1, len(tile))
+        there = ends[np.searchsorted(ends, here, "right")]
         while True:
-            here = here[here + step < len(tile)]
-            here = here[tile[here] == tile[here + step]]
+            some = there < len(tile)
+            some[some] = tile[here[some]] == tile[there[some]]
+            here, there = here[some], there[some]
             if not len(here):
                 break
-            there = here + step
-            good = (component[here] != component[there]) & ((100 + percent) * np.minimum(left[here], left[there]) >= percent * (n[here] + n[there]))
+            good = (100 + percent) * np.minimum(left[here], left[there]) >= percent * (n[here] + n[there])
             found.append(np.stack([np.minimum(hashes[here], hashes[there]), np.maximum(hashes[here], hashes[there])])[:, good])
-            step += 1
+            there = there + 1
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
         return B.table("a long, b long", list(pairs))
 
@@ -161,11 +171,12 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     def least(batches):
         for batch in batches:
             mins = B.joined(batch["mins"], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["hash"].to_numpy(zero_copy_only=False), len(SEEDS)), pa.int64()),
-                                              pa.array(np.tile(np.arange(len(SEEDS), dtype=np.int32), batch.num_rows)), pa.array(mins, pa.int64())], ["b", "seed", "least"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["hash"].to_numpy(zero_copy_only=False), len(SEEDS)), pa.int64()), pa.array(np.repeat(batch["own"].to_numpy(), len(SEEDS)), pa.int32()),
+                                              pa.array(np.tile(np.arange(len(SEEDS), dtype=np.int32), batch.num_rows)), pa.array(mins, pa.int64())], ["b", "own", "seed", "least"])
 
-    met = sets.select("hash", "mins").mapInArrow(least, "b long, seed int, least long")
-    stars = met.join(met.groupBy("seed", "least").agg(F.min("b").alias("a")), ["seed", "least"]).where("a < b").select("a", "b").distinct()
+    met = sets.select("hash", (F.col("n") - F.col("top")).alias("own"), "mins").mapInArrow(least, "b long, own int, seed int, least long")
+    firsts = met.groupBy("seed", "least").agg(F.min(F.struct("own", "b")).getField("b").alias("a"))
+    stars = met.join(firsts, ["seed", "least"]).where("a <> b").select("a", "b").distinct()
     links = written(similar(stars, sets, percent), "near-links")
     itself = sets.select(F.col("hash").alias("a"), F.col("hash").alias("b"))
     groups = written(components(links.unionByName(itself)).withColumnRenamed("node", "hash"), "near-groups")

@@ -1,6 +1,7 @@
 import random
 import re
 
+from landform.llm import near_copies
 from landform.llm.near_copies import drop_near_copies, near_copy_groups
 
 
@@ -38,8 +39,9 @@ def rows(seed=5):
     return list(enumerate(texts, -3))
 
 
-def test_equals_all_pairs(spark):
-    for seed in (5, 6):
+def test_equals_all_pairs(spark, monkeypatch):
+    for seed, tile in ((5, near_copies.TILE), (6, 3)):
+        monkeypatch.setattr(near_copies, "TILE", tile)
         data = rows(seed)
         docs = spark.createDataFrame(data, "doc_id long, text string").repartition(4)
         got = {r.id: (r.n, r.component_id) for r in near_copy_groups(docs)[1].collect()}
