@@ -89,6 +89,22 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
+def most_common(bits: np.ndarray, widths: np.ndarray, n: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Upper bound of the members that the sets ``x`` and ``y`` (places in ``n``, their sizes) have in common.
+
+    ``bits`` holds all bitmaps end to end, of ``widths`` 64-bit words each. A wider one is folded to the other's width.
+    """
+    begins, out = np.cumsum(widths) - widths, np.empty(len(x), np.int64)
+    kinds = widths[x] << 32 | widths[y]
+    for kind in np.unique(kinds).tolist():
+        pairs, sides = np.flatnonzero(kinds == kind), (kind >> 32, kind & 0xFFFFFFFF)
+        for some in np.array_split(pairs, 1 + len(pairs) * max(sides) // (1 << 20)):
+            a, b = (np.bitwise_or.reduce(bits[begins[side[some]][:, None] + np.arange(width)].reshape(len(some), -1, min(sides)), axis=1)
+                    for side, width in zip((x, y), sides))
+            out[some] = np.minimum(n[x[some]] - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64), n[y[some]] - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+    return out
+
+
 def met_in_tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs in different groups that may be similar: by common early shingles, size bands and bitmaps.
 
@@ -115,13 +131,14 @@ def met_in_tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     part = F.when(is_main, F.col("parts") + F.pmod("hash", "own")).otherwise(F.pmod("hash", "parts")).cast("int")
     last = F.col("parts") - 1 + F.when(is_main, 0).otherwise(F.col("own"))
     tile = F.struct("key", "band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    tiled = (entries.join(mixed, "key").withColumn("band", F.explode(F.array(band, band + 1))).withColumn("part", part)
+    tiled = (entries.join(mixed, "key").join(sets.select("hash", "bits"), "hash").withColumn("band", F.explode(F.array(band, band + 1))).withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-             .select(F.xxhash64(tile).alias("tile"), "hash", "component", "n", "left").withColumn("bucket", F.pmod("tile", F.lit(4 * B.partitions(sets.sparkSession)))))
+             .select(F.xxhash64(tile).alias("tile"), "hash", "component", "n", "left", "bits").withColumn("bucket", F.pmod("tile", F.lit(4 * B.partitions(sets.sparkSession)))))
 
     def meet(group: pa.Table) -> pa.Table:
         group = group.sort_by([("tile", "ascending"), ("component", "ascending")])
         tile, hashes, component, n, left = (group[c].to_numpy() for c in ("tile", "hash", "component", "n", "left"))
+        bits, widths = B.joined(group["bits"], np.uint64), B.sizes(group["bits"], np.uint64)
         n, left, found, here = n.astype(np.int64), left.astype(np.int64), [], np.arange(len(tile))
         # each set meets those after its own group in the tile
         ends = np.append(np.flatnonzero((tile[1:] != tile[:-1]) | (component[1:] != component[:-1])) + 1, len(tile))
@@ -133,26 +150,16 @@ def met_in_tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if not len(here):
                 break
             good = (100 + percent) * np.minimum(left[here], left[there]) >= percent * (n[here] + n[there])
-            found.append(np.stack([np.minimum(hashes[here], hashes[there]), np.maximum(hashes[here], hashes[there])])[:, good])
+            x, y = here[good], there[good]
+            common = most_common(bits, widths, n, x, y)
+            close = 100 * common >= percent * (n[x] + n[y] - common)
+            x, y = hashes[x[close]], hashes[y[close]]
+            found.append(np.stack([np.minimum(x, y), np.maximum(x, y)]))
             there = there + 1
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
         return B.table("a long, b long", list(pairs))
 
-    def bound(batches):
-        for batch in batches:
-            keep = []
-            for x, y, m, n in zip(*(batch[c].to_pylist() for c in ("x", "y", "m", "n"))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                width = min(len(x), len(y))
-                x, y = (np.bitwise_or.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
-                common = min(m - int(np.bitwise_count(x & ~y).sum()), n - int(np.bitwise_count(y & ~x).sum()))
-                keep.append(100 * common >= percent * (m + n - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = tiled.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
-    bits = sets.select("hash", "n", "bits")
-    full = pairs.join(bits.toDF("b", "n", "y"), "b").join(bits.toDF("a", "m", "x"), "a")
-    return full.select("a", "b", "m", "n", "x", "y").mapInArrow(bound, "a long, b long")
+    return tiled.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
