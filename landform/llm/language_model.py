@@ -1,14 +1,15 @@
 """Scores of whole texts by a log-bilinear word model, and by word frequencies alone.
 
-Word counts come from all training texts and stay distributed. The neural part predicts the class of the next word
-from the words before it: the commonest words are classes of their own, others share one with words that end alike.
-Within its class a word is as likely as its count. So any word has a probability, and all sum to one.
-Every block of texts trains the same starting weights on its own texts by noise-contrastive estimation; the
-mean of all blocks, weighted by their tokens, is the model.
+Word counts come from all training texts and stay distributed. The neural part predicts the next word from the words before
+it. Words seen often enough have vectors of their own, and their number grows with the texts; the others share one
+with words that end alike, and among those a word is as likely as its count. So any word has a probability, and all sum to one.
+Every block of texts trains the same starting weights on its own texts; the mean of all blocks is the model.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,12 +20,14 @@ from landform.llm import blocks as B
 from landform.llm.arrays import SPACE, lower_ascii, slices, span_hashes, text_bytes, word_spans
 from landform.llm.components import written
 
-COMMON, ENDINGS, WIDTH, BACK = 48, 79, 16, 3
-CLASSES = COMMON + ENDINGS + 1
-END = CLASSES - 1
-BATCH, NOISE, RATE = 4096, 16, 0.2
+ENDINGS, WIDTH, BACK = 79, 16, 3
+BATCH, NOISE, RATE = 8192, 16, 0.2
+SLICE = 4096
 COUNTS = "bucket int, block long, words binary, endings binary, counts binary"
-TOTALS = "block long, bucket int, counts binary, tokens long, different long, masses array<double>, top array<struct<word: bigint, count: bigint, ending: int>>"
+TOTALS = "block long, bucket int, counts binary, tokens long, different long, masses array<double>, often binary"
+OFTEN = np.dtype([("word", np.uint64), ("count", np.int64), ("ending", np.int64)])
+LEAST = 5
+STATES = "slice int, part long, used binary, state binary"
 
 
 def tokens(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,96 +45,198 @@ def tokens(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return join(words, np.uint64), join(endings, np.uint8), np.concatenate([[0], np.cumsum(join(counts, np.int64))]).astype(np.int64)
 
 
-def class_of(words: np.ndarray, endings: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Class of each word; ``common`` holds the sorted hashes of the words with a class of their own."""
-    out = endings.astype(np.int64) + COMMON
-    if len(common) and len(words):
-        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        out = np.where(common[at] == words, at, out)
+def unit_of(words: np.ndarray, endings: np.ndarray, own: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Unit of each word: that of its own if ``own`` (sorted hashes, with their ``units``) has it, else that of its ending."""
+    out = endings.astype(np.int32) + np.int32(len(own))
+    if len(own) and len(words):
+        at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+        out = np.where(own[at] == words, units[at], out)
     return out
 
 
-def sequences(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes with each text's end put in, and for each token the BACK classes before it (END before a text)."""
+def sequences(units: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units with each text's end put in, and for each token the BACK units before it (``end`` before a text)."""
     n = len(bounds) - 1
-    out = np.full(len(classes) + n, END, np.int16)
+    out = np.full(len(units) + n, end, np.int32)
     of = np.repeat(np.arange(n), np.diff(bounds))
-    out[np.arange(len(classes)) + of] = classes
+    out[np.arange(len(units)) + of] = units
     first = bounds[:-1] + np.arange(n)
     place = np.arange(len(out)) - np.repeat(first, np.diff(bounds) + 1)
-    before = np.full((BACK, len(out)), END, np.int16)
+    before = np.full((BACK, len(out)), end, np.int32)
     for i in range(BACK):
-        before[i, i + 1:] = np.where(place[i + 1:] > i, out[:len(out) - i - 1], END)
+        before[i, i + 1:] = np.where(place[i + 1:] > i, out[:len(out) - i - 1], end)
     return out, before
 
 
 class LogBilinear:
-    """P(class | words before) is softmax of W (sum of C[i] * R[class i back]) + b."""
-
-    def __init__(self, share: np.ndarray):
-        r = np.random.default_rng(1)
-        self.words = r.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32)
-        self.out = r.normal(0, 0.05, (CLASSES, WIDTH)).astype(np.float32)
-        self.places = np.full((BACK, WIDTH), 0.5, np.float32)
-        self.bias = np.log(share).astype(np.float32)
-        self.share = share
+    """P(unit | units before) is P(class | h) P(unit | class, h), both softmax of W h + b; h is the sum of C[i] * R[unit i back].
 
-    def weights(self) -> list[np.ndarray]:
-        return [self.words, self.out, self.places, self.bias]
+    Units are the words of ``counts`` (descending), the endings and the end of a text (both in ``others``). Words of like
+    count share a class; every other unit is a class of its own. All weights are rows of one
+    matrix; ``squares`` sums their squared gradients, so that training goes on where it ended.
+    """
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights()])
+    def __init__(self, counts: np.ndarray, others: np.ndarray):
+        n, r = len(counts), np.random.default_rng(1)
+        steps = np.cumsum(np.sqrt(counts))
+        group = ((steps - np.sqrt(counts)) / max(steps[-1:].sum(), 1) * np.ceil(np.sqrt(n))).astype(np.int64)
+        self.cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), n)
+        groups = len(self.cuts) - 1
+        self.classes = np.concatenate([np.repeat(np.arange(groups), np.diff(self.cuts)), groups + np.arange(len(others))])
+        mass = np.bincount(self.classes, np.concatenate([counts, others]))
+        self.share = mass / mass.sum()
+        self.ends = np.cumsum([n + len(others), len(mass), n, BACK])
+        self.state = np.zeros((2, self.ends[-1], WIDTH), np.float32)
+        self.rows, self.squares = self.state
+        self.squares[:] = 1
+        words, out, inner, places = self.parts(self.rows)
+        words[:, :-1] = r.normal(0, 0.3, (len(words), WIDTH - 1))
+        out[:, :-1] = r.normal(0, 0.05, (len(out), WIDTH - 1))
+        out[:, -1] = np.log(self.share)
+        inner[:, -1] = np.log(counts)
+        places[:, :-1] = 0.5
+
+    def parts(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Rows of the units before, of the classes, of the words within their classes, and of the places."""
+        return np.split(rows, self.ends[:-1])
+
+    def _expected(self, before: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """h with a last column of ones, which the biases are multiplied by, and the rows it was made of."""
+        words, _, _, places = self.parts(self.rows)
+        seen = [words.take(b, axis=0) for b in before]
+        out = seen[0] * places[0]
+        for x, p in zip(seen[1:], places[1:]):
+            out += x * p
+        out[:, -1] = 1
+        return out, seen
+
+    def _shared(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
+        """Order of the tokens by class; for each class of several words the tokens' bounds in it and the words' bounds."""
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.cuts)))
+        some = np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.cuts) > 1))
+        return order, list(zip(ends[some].tolist(), ends[some + 1].tolist(), self.cuts[some].tolist(), self.cuts[some + 1].tolist()))
+
+    def train(self, targets: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """One pass over the tokens (Adagrad steps); how often each row was used is returned.
+
+        Classes are told from NOISE others drawn by frequency; words from all others of their class.
+        """
+        r = np.random.default_rng(2)
+        words, out, inner, places = self.parts(self.rows)
+        word_sums, out_sums, inner_sums, place_sums = self.parts(self.squares)
+        column, slot = np.arange(WIDTH), np.zeros(len(words), np.int64)
+        odds = np.log(NOISE * self.share).astype(np.float32)
 
-    def load(self, flat: np.ndarray) -> None:
-        for w in self.weights():
-            w[...] = np.asarray(flat[:w.size], np.float32).reshape(w.shape)
-            flat = flat[w.size:]
+        def add(ids, rows, n):
+            return np.bincount((ids[:, None] * WIDTH + column).ravel(), rows.ravel(), n * WIDTH).reshape(n, WIDTH).astype(np.float32)
 
-    def _expected(self, before: np.ndarray) -> np.ndarray:
-        return sum((self.places[i] * self.words).take(before[i], axis=0) for i in range(BACK))
+        def step(w, s, g):
+            s += g * g
+            g *= np.float32(RATE)
+            g /= np.sqrt(s)
+            w += g
 
-    def train(self, targets: np.ndarray, before: np.ndarray) -> None:
-        """One pass over the tokens: each is told from NOISE classes drawn by frequency (Adagrad steps)."""
-        r = np.random.default_rng(2)
-        sums = [np.full_like(w, 1e-3) for w in self.weights()]
-        column = np.arange(WIDTH)
-        odds = np.log(NOISE * self.share).astype(np.float32)
-        add = lambda ids, g: np.bincount((ids[:, None] * WIDTH + column).ravel(), g.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
         for a in range(0, len(targets), BATCH):
-            real, past = targets[a:a + BATCH].astype(np.int64), before[:, a:a + BATCH].astype(np.int64)
-            noise = r.choice(CLASSES, NOISE, p=self.share)
-            hidden = self._expected(past)
-            own = self.out.take(real, axis=0)
-            good = np.einsum("ij,ij->i", hidden, own) + (self.bias - odds).take(real)
-            bad = hidden @ self.out[noise].T + self.bias[noise] - odds[noise]
-            up = 1 / (1 + np.exp(np.clip(good, -30, 30)))
-            down = -1 / (1 + np.exp(np.clip(-bad, -30, 30)))
-            pull = up[:, None] * own + down @ self.out[noise]
-            out = add(real, up[:, None] * hidden)
-            np.add.at(out, noise, down.T @ hidden)
-            bias = np.bincount(real, up, CLASSES)
-            np.add.at(bias, noise, down.sum(0))
-            pulls = [add(past[i], pull) for i in range(BACK)]
-            words = sum(self.places[i] * p for i, p in enumerate(pulls))
-            places = np.stack([(self.words * p).sum(0) for p in pulls])
-            for w, s, g in zip(self.weights(), sums, (words, out, places, bias)):
-                g = (g / len(real)).astype(np.float32)
-                s += g * g
-                w += RATE * g / np.sqrt(s)
+            real, past = targets[a:a + BATCH], before[:, a:a + BATCH]
+            classes = self.classes[real]
+            noise = r.choice(len(out), NOISE, p=self.share)
+            hidden, seen = self._expected(past)
+            own, other = out.take(classes, axis=0), out[noise]
+            up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", hidden, own) - odds[classes], -30, 30)))
+            down = -1 / (1 + np.exp(np.clip(odds[noise] - hidden @ other.T, -30, 30)))
+            own *= up[:, None]
+            pull = down @ other
+            pull += own
+            change = add(classes, up[:, None] * hidden, len(out))
+            np.add.at(change, noise, down.T @ hidden)
+            order, shared = self._shared(classes)
+            ordered, place, back = hidden[order], real[order], np.zeros_like(hidden)
+            for i, j, b, c in shared:
+                h, w = ordered[i:j], inner[b:c]
+                miss = h @ w.T
+                np.exp(np.minimum(miss, 80, out=miss), out=miss)
+                miss *= -1 / (miss @ np.ones(c - b, np.float32))[:, None]
+                miss[np.arange(j - i), place[i:j] - b] += 1
+                np.matmul(miss, w, out=back[i:j])
+                step(w, inner_sums[b:c], miss.T @ h)
+            pull[order] += back
+            pull[:, -1] = 0
+            ids = past.ravel()
+            every = np.arange(len(ids))
+            slot[ids] = every
+            different = ids[slot[ids] == every]
+            slot[different] = np.arange(len(different))
+            pulls = add(slot[ids], np.concatenate([p * pull for p in places]), len(different))
+            w, s = words[different], word_sums[different]
+            step(w, s, pulls)
+            words[different], word_sums[different] = w, s
+            step(places, place_sums, np.stack([np.einsum("ij,ij->j", x, pull) for x in seen]))
+            step(out, out_sums, change)
+        used = np.bincount(self.classes[targets], minlength=len(out))
+        return np.concatenate([np.bincount(before.ravel(), minlength=len(words)), np.full(len(out), len(targets)), np.repeat(used[:len(self.cuts) - 1], np.diff(self.cuts)), np.full(BACK, len(targets))])
 
     def log10(self, targets: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 P(class | before) of every token, normalised over all classes."""
+        """log10 P(unit | before) of every token, normalised over all units."""
+        _, rows, inner, _ = self.parts(self.rows)
         out = np.empty(len(targets))
-        for a in range(0, len(targets), BATCH):
-            real = targets[a:a + BATCH].astype(np.int64)
-            scores = self._expected(before[:, a:a + BATCH]) @ self.out.T + self.bias
-            own = scores[np.arange(len(real)), real]
+
+        def share(hidden, rows, own):
+            scores = hidden @ rows.T
+            found = scores[np.arange(len(own)), own]
             top = scores.max()
-            scores = np.exp(np.maximum(scores - top, -80), out=scores)
-            out[a:a + BATCH] = own - top - np.log(scores @ np.ones(CLASSES, np.float32))
+            scores -= top
+            np.exp(np.maximum(scores, -80, out=scores), out=scores)
+            return found - top - np.log(scores @ np.ones(len(rows), np.float32))
+
+        for a in range(0, len(targets), 16 * BATCH):
+            real = targets[a:a + 16 * BATCH]
+            classes, (hidden, _) = self.classes[real], self._expected(before[:, a:a + 16 * BATCH])
+            part = np.concatenate([share(hidden[i:i + 1024], rows, classes[i:i + 1024]) for i in range(0, len(real), 1024)])
+            order, shared = self._shared(classes)
+            hidden, place = hidden[order], real[order]
+            for i, j, b, c in shared:
+                for k in range(i, j, 1024):
+                    m = min(j, k + 1024)
+                    part[order[k:m]] += share(hidden[k:m], inner[b:c], place[k:m] - b)
+            out[a:a + 16 * BATCH] = part
         return out / np.log(10)
 
 
+def least_count(n_tokens: int) -> int:
+    """How often a word is seen at least if it has vectors of its own.
+
+    Grows slower than the tokens, so that the words do grow in number, but a model still fits into each task.
+    """
+    return max(LEAST, int(n_tokens ** (2 / 3) / 400))
+
+
+def _train(parts: DataFrame, model: LogBilinear) -> None:
+    """Train ``model`` on all parts (part, mark, units) and take the mean."""
+    end = model.ends[0] - 1
+
+    def train(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("mark", "ascending"), ("units", "ascending")])
+        bounds = np.concatenate([[0], np.cumsum(B.sizes(group["units"], np.int32))])
+        own = copy.deepcopy(model)
+        own.rows, own.squares = own.state
+        used = own.train(*sequences(B.joined(group["units"], np.int32), bounds, end)).astype(np.float32)
+        cuts = range(0, len(used), SLICE)
+        return B.table(STATES, [range(len(cuts)), [group["part"][0].as_py()] * len(cuts), [B.packed(used[a:a + SLICE]) for a in cuts], [B.packed(own.state[:, a:a + SLICE]) for a in cuts]])
+
+    def mean(group: pa.Table) -> pa.Table:
+        total = weight = 0
+        for used, state in zip(*(group.sort_by("part")[c].to_pylist() for c in ("used", "state"))):
+            used = np.frombuffer(used, np.float32).astype(np.float64)[:, None]
+            total, weight = total + used * np.frombuffer(state, np.float32).reshape(2, -1, WIDTH), weight + used
+        return B.table(STATES, [[group["slice"][0].as_py()], [0], [B.packed(weight.astype(np.float32))], [B.packed((total / np.maximum(weight, 1)).astype(np.float32))]])
+
+    trained = parts.groupBy("part").applyInArrow(train, STATES).groupBy("slice").applyInArrow(mean, STATES)
+    for r in trained.collect():
+        used = np.frombuffer(r.used, np.float32) > 0
+        model.state[:, r.slice * SLICE:][:, :len(used)][:, used] = np.frombuffer(r.state, np.float32).reshape(2, -1, WIDTH)[:, used]
+
+
 def _different(words: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     order = np.argsort(words)
     first = np.flatnonzero(np.concatenate([[True], words[order][1:] != words[order][:-1]])) if len(words) else np.zeros(0, np.int64)
@@ -166,15 +271,15 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         different, first, sums, place = _different(words, counts.astype(np.int64))
         endings, seen = endings[first], sums > 0
         masses = np.bincount(endings[seen], sums[seen] + 0.5, ENDINGS)
-        top = np.lexsort((different, -sums))[:COMMON]
-        top = [{"word": int(different[i].view(np.int64)), "count": int(sums[i]), "ending": int(endings[i])} for i in top if sums[i]]
+        often = np.zeros((sums >= LEAST).sum(), OFTEN)
+        often["word"], often["count"], often["ending"] = (x[sums >= LEAST] for x in (different, sums, endings))
         ends = np.concatenate([[0], np.cumsum(B.sizes(group["words"], np.uint64))])
         n = len(group)
         return pa.table([group["block"].combine_chunks(), group["bucket"].combine_chunks(), pa.array([B.packed(sums[place[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary()),
                          pa.array([int(sums.sum())] + [0] * (n - 1), pa.int64()), pa.array([int(seen.sum())] + [0] * (n - 1), pa.int64()),
                          pa.array([masses] + [None] * (n - 1), pa.list_(pa.float64())),
-                         pa.array([top] + [None] * (n - 1), pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64()), ("ending", pa.int32())])))],
-                        names=["block", "bucket", "counts", "tokens", "different", "masses", "top"])
+                         pa.array([B.packed(often)] + [None] * (n - 1), pa.binary())],
+                        names=["block", "bucket", "counts", "tokens", "different", "masses", "often"])
 
     totals = written(stored.groupBy("block").applyInArrow(send, COUNTS).groupBy("bucket").applyInArrow(add_up, TOTALS), "word-counts")
     texts = stored.where("c2").count()
@@ -183,27 +288,30 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     masses = np.zeros(ENDINGS)
     for i, mass in totals.select(F.posexplode("masses")).groupBy("pos").sum("col").collect():
         masses[i] = mass
-    top = totals.select(F.inline("top")).orderBy(F.desc("count"), "word").limit(COMMON).collect()
-    top = sorted((np.uint64(t.word % 2**64), t["count"], t.ending) for t in top)
-    common = np.array([t[0] for t in top], np.uint64)
-    own = np.full(COMMON, 0.5)
-    for i, (_, count, ending) in enumerate(top):
-        own[i] = count + 0.5
-        masses[ending] -= count + 0.5
-    mass = np.concatenate([own, np.maximum(masses, 0) + 0.5, [texts + 0.5]])
-    share = mass / mass.sum()
-
-    def train(group: pa.Table) -> pa.Table:
-        group = group.filter(group["c2"].fill_null(False))
-        words, endings, bounds = tokens(group["c1"])
-        model = LogBilinear(share)
-        targets, before = sequences(class_of(words, endings, common), bounds)
-        model.train(targets, before)
-        return pa.table([pa.array([model.flat().astype(np.float64) * len(targets)], pa.list_(pa.float64())), pa.array([len(targets)], pa.int64())], names=["weights", "tokens"])
-
-    trained = stored.groupBy("block").applyInArrow(train, "weights array<double>, tokens long")
-    summed = {r.pos: r.w / max(r.n, 1) for r in trained.select("tokens", F.posexplode("weights")).groupBy("pos").agg(F.sum("col").alias("w"), F.sum("tokens").alias("n")).collect()}
-    weights = np.array([summed[i] for i in range(len(summed))]) if summed and n_tokens else LogBilinear(share).flat()
+    least = least_count(n_tokens)
+
+    def own_words(batches):
+        for batch in batches:
+            found = [np.frombuffer(x, OFTEN) for x in batch["often"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([B.packed(x[x["count"] >= least]) for x in found], pa.binary())], ["often"])
+
+    own = B.joined(totals.where("often is not null").select("often").mapInArrow(own_words, "often binary").toArrow()["often"], OFTEN)
+    own = own[np.lexsort((own["word"], -own["count"]))]
+    masses -= np.bincount(own["ending"], own["count"] + 0.5, ENDINGS)
+    masses = np.append(np.maximum(masses, 0) + 0.5, texts + 0.5)
+    model = LogBilinear(own["count"] + 0.5, masses)
+    units = np.argsort(own["word"]).astype(np.int32)
+    own = own["word"][units]
+
+    def spell(batches):
+        for batch in batches:
+            words, endings, bounds = tokens(pa.chunked_array([batch["c1"]]))
+            found = unit_of(words, endings, own, units)
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["mark"], pa.array([B.packed(found[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())], ["part", "mark", "units"])
+
+    if texts:
+        spelled = stored.where("c2").select("c1", F.col("block").alias("part"), F.col("row").alias("mark")).mapInArrow(spell, "part long, mark long, units binary")
+        _train(spelled, model)
 
     kinds = {f.name: f.dataType for f in stored.schema}
     schema = T.StructType([T.StructField("id", kinds["c0"])] + T._parse_datatype_string("learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").fields)
@@ -215,11 +323,9 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         count = np.zeros(len(unique), np.int64)
         count[order] = B.joined(counts.sort_by("bucket")["counts"], np.int64)
         count = count[place]
-        model = LogBilinear(share)
-        model.load(weights)
-        classes = class_of(words, endings, common)
-        targets, before = sequences(classes, bounds)
-        within = np.log10((count + 0.5) / mass[classes])
+        found = unit_of(words, endings, own, units)
+        targets, before = sequences(found, bounds, len(own) + ENDINGS)
+        within = np.where(found < len(own), 0, np.log10((count + 0.5) / masses[np.maximum(found - len(own), 0)]))
         base = np.log10((count + 0.5) / (n_tokens + 0.5 * (different + 1)))
         add = lambda values, ends: np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
         last = np.log10((texts + 0.5) / (n_tokens + 0.5 * (different + 1)))

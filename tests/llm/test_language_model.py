@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from landform.llm import language_model
-from landform.llm.language_model import score_texts
+from landform.llm.language_model import LogBilinear, score_texts
 
 
 def rows():
@@ -33,10 +33,22 @@ def test_counts_equal_and_model_beats_them(spark):
 
 
 def test_probabilities_sum_to_one():
-    share = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
-    every = np.arange(language_model.CLASSES)
-    before = np.full((language_model.BACK, len(every)), 3)
-    assert math.isclose((10 ** language_model.LogBilinear(share).log10(every, before)).sum(), 1, rel_tol=1e-5)
+    model = LogBilinear(1000 / np.arange(1, 301), np.full(language_model.ENDINGS + 1, 20.0))
+    every = np.arange(300 + language_model.ENDINGS + 1, dtype=np.int32)
+    assert len(model.cuts) < 30
+    for _ in range(2):
+        before = np.full((language_model.BACK, len(every)), 3)
+        assert math.isclose((10 ** model.log10(every, before)).sum(), 1, rel_tol=1e-5)
+        model.train(every, before)
+
+
+def test_order_counts_for_many_words(spark):
+    """Made-up texts in which each of 300 words is always followed by the same one."""
+    r = random.Random(3)
+    texts = [" ".join(f"w{(start + i) * 7 % 300}x" for i in range(200)) for start in (r.randrange(300) for _ in range(600))]
+    docs = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    held_out = score_texts(docs, "learn").where("not learned").selectExpr("sum(score) / sum(base_score) as part").first()
+    assert held_out.part < 0.8
 
 
 def test_no_rows_and_nothing_to_learn_from(spark):
