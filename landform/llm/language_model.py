@@ -3,12 +3,15 @@
 Word counts come from all training texts and stay distributed. The neural part predicts the next word from the words before
 it. Words seen often enough have vectors of their own, and their number grows with the texts; the others share one
 with words that end alike, and among those a word is as likely as its count. So any word has a probability, and all sum to one.
-Every block of texts trains the same starting weights on its own texts; the mean of all blocks is the model.
+Texts are dealt by a hash into parts of like size, whatever the splits of the input. Parts are trained on in rounds, each with
+one part more than the last: all parts of a round start from the mean that the round before has ended with.
 """
 
 from __future__ import annotations
 
 import copy
+import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,16 @@ from pyspark.sql import types as T
 from landform.llm import blocks as B
 from landform.llm.arrays import SPACE, lower_ascii, slices, span_hashes, text_bytes, word_spans
 from landform.llm.components import written
+from landform.session import new_run_dir
 
 ENDINGS, WIDTH, BACK = 79, 16, 3
 BATCH, NOISE, RATE = 8192, 16, 0.2
-SLICE = 4096
+PART_TOKENS, SLICE = 3_000_000, 4096
 COUNTS = "bucket int, block long, words binary, endings binary, counts binary"
 TOTALS = "block long, bucket int, counts binary, tokens long, different long, masses array<double>, often binary"
 OFTEN = np.dtype([("word", np.uint64), ("count", np.int64), ("ending", np.int64)])
 LEAST = 5
-STATES = "slice int, part long, used binary, state binary"
+STATES = "slice int, part int, used binary, state binary"
 
 
 def tokens(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,30 +215,35 @@ def least_count(n_tokens: int) -> int:
     return max(LEAST, int(n_tokens ** (2 / 3) / 400))
 
 
-def _train(parts: DataFrame, model: LogBilinear) -> None:
-    """Train ``model`` on all parts (part, mark, units) and take the mean."""
-    end = model.ends[0] - 1
-
-    def train(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("mark", "ascending"), ("units", "ascending")])
-        bounds = np.concatenate([[0], np.cumsum(B.sizes(group["units"], np.int32))])
-        own = copy.deepcopy(model)
-        own.rows, own.squares = own.state
-        used = own.train(*sequences(B.joined(group["units"], np.int32), bounds, end)).astype(np.float32)
-        cuts = range(0, len(used), SLICE)
-        return B.table(STATES, [range(len(cuts)), [group["part"][0].as_py()] * len(cuts), [B.packed(used[a:a + SLICE]) for a in cuts], [B.packed(own.state[:, a:a + SLICE]) for a in cuts]])
+def round_of(part: int) -> int:
+    """Round that a part belongs to: part 0 to the first, 1 and 2 to the second, 3 to 5 to the third, and so on."""
+    return (math.isqrt(8 * part + 1) - 1) // 2
 
-    def mean(group: pa.Table) -> pa.Table:
-        total = weight = 0
-        for used, state in zip(*(group.sort_by("part")[c].to_pylist() for c in ("used", "state"))):
-            used = np.frombuffer(used, np.float32).astype(np.float64)[:, None]
-            total, weight = total + used * np.frombuffer(state, np.float32).reshape(2, -1, WIDTH), weight + used
-        return B.table(STATES, [[group["slice"][0].as_py()], [0], [B.packed(weight.astype(np.float32))], [B.packed((total / np.maximum(weight, 1)).astype(np.float32))]])
 
-    trained = parts.groupBy("part").applyInArrow(train, STATES).groupBy("slice").applyInArrow(mean, STATES)
-    for r in trained.collect():
-        used = np.frombuffer(r.used, np.float32) > 0
-        model.state[:, r.slice * SLICE:][:, :len(used)][:, used] = np.frombuffer(r.state, np.float32).reshape(2, -1, WIDTH)[:, used]
+def _train(parts: DataFrame, model: LogBilinear, n_parts: int) -> None:
+    """Train ``model`` on all parts (round, part, mark, units), round by round."""
+    end = model.ends[0] - 1
+    for number in range(round_of(n_parts - 1) + 1):
+        def train(group: pa.Table) -> pa.Table:
+            group = group.sort_by([("mark", "ascending"), ("units", "ascending")])
+            bounds = np.concatenate([[0], np.cumsum(B.sizes(group["units"], np.int32))])
+            own = copy.deepcopy(model)
+            own.rows, own.squares = own.state
+            used = own.train(*sequences(B.joined(group["units"], np.int32), bounds, end)).astype(np.float32)
+            cuts = range(0, len(used), SLICE)
+            return B.table(STATES, [range(len(cuts)), [group["part"][0].as_py()] * len(cuts), [B.packed(used[a:a + SLICE]) for a in cuts], [B.packed(own.state[:, a:a + SLICE]) for a in cuts]])
+
+        def mean(group: pa.Table) -> pa.Table:
+            total = weight = 0
+            for used, state in zip(*(group.sort_by("part")[c].to_pylist() for c in ("used", "state"))):
+                used = np.frombuffer(used, np.float32).astype(np.float64)[:, None]
+                total, weight = total + used * np.frombuffer(state, np.float32).reshape(2, -1, WIDTH), weight + used
+            return B.table(STATES, [[group["slice"][0].as_py()], [0], [B.packed(weight.astype(np.float32))], [B.packed((total / np.maximum(weight, 1)).astype(np.float32))]])
+
+        trained = parts.where(F.col("round") == number).groupBy("part").applyInArrow(train, STATES).groupBy("slice").applyInArrow(mean, STATES)
+        for r in trained.collect():
+            used = np.frombuffer(r.used, np.float32) > 0
+            model.state[:, r.slice * SLICE:][:, :len(used)][:, used] = np.frombuffer(r.state, np.float32).reshape(2, -1, WIDTH)[:, used]
 
 
 def _different(words: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -302,16 +311,20 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     model = LogBilinear(own["count"] + 0.5, masses)
     units = np.argsort(own["word"]).astype(np.int32)
     own = own["word"][units]
+    n_parts = max(1, round(n_tokens / PART_TOKENS))
 
     def spell(batches):
         for batch in batches:
             words, endings, bounds = tokens(pa.chunked_array([batch["c1"]]))
             found = unit_of(words, endings, own, units)
-            yield pa.RecordBatch.from_arrays([batch["part"], batch["mark"], pa.array([B.packed(found[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())], ["part", "mark", "units"])
+            part = batch["mark"].to_numpy() % n_parts
+            yield pa.RecordBatch.from_arrays([pa.array([round_of(int(p)) for p in part], pa.int32()), pa.array(part, pa.int32()), batch["mark"], pa.array([B.packed(found[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())], ["round", "part", "mark", "units"])
 
     if texts:
-        spelled = stored.where("c2").select("c1", F.col("block").alias("part"), F.col("row").alias("mark")).mapInArrow(spell, "part long, mark long, units binary")
-        _train(spelled, model)
+        name = f"parts_{uuid.uuid4().hex}"
+        spelled = stored.where("c2").select("c1", F.xxhash64("c0", "c1").alias("mark")).mapInArrow(spell, "round int, part int, mark long, units binary")
+        spelled.repartition(buckets, "part").write.partitionBy("round").bucketBy(buckets, "part").option("path", new_run_dir(spark, name)).saveAsTable(name)
+        _train(spark.table(name), model, n_parts)
 
     kinds = {f.name: f.dataType for f in stored.schema}
     schema = T.StructType([T.StructField("id", kinds["c0"])] + T._parse_datatype_string("learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").fields)

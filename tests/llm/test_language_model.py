@@ -51,6 +51,14 @@ def test_order_counts_for_many_words(spark):
     assert held_out.part < 0.8
 
 
+def test_scores_do_not_depend_on_splits_and_rounds_go_on(spark, monkeypatch):
+    docs = spark.createDataFrame(rows(), "doc_id long, text string, learn boolean")
+    monkeypatch.setattr(language_model, "PART_TOKENS", 4000)
+    one, many = ({r.id: r.score for r in score_texts(docs.repartition(n), "learn").collect()} for n in (1, 7))
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-5) for i in one)
+    assert [language_model.round_of(i) for i in range(7)] == [0, 1, 1, 2, 2, 2, 3]
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", None), (2, "a", False)], "doc_id long, text string, learn boolean")
     assert [(r.n_known, r.train_tokens) for r in score_texts(docs, "learn").collect()] == [(0, 0)] * 2
