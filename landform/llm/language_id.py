@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from landform.llm.arrays import lower_ascii, slices, text_bytes
 
 SLOTS = 4096
+LENGTHS, FEWEST = 24, 20
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
@@ -37,11 +38,15 @@ def trigram_counts(column) -> np.ndarray:
 
 @dataclass
 class Centroids:
-    """Centroids (rows of length 1), the language of each, and the weight of each trigram column."""
+    """Centroids (rows of length 1), the language of each, and the weight of each trigram column.
+
+    ``limits`` has for each centroid the least cosine of a text in its language, by the binary logarithm of the text's trigrams.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    limits: np.ndarray | None = None
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         out = np.log1p(counts) * self.weights
@@ -53,6 +58,30 @@ class Centroids:
         best = cosines.argmax(1)
         return best, np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
+    def least(self, best: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Limit that holds for each text, given its nearest centroid."""
+        length = np.log2(np.maximum(counts.sum(1), 1)).astype(int)
+        return np.zeros(len(best)) if self.limits is None else self.limits[best, np.minimum(length, LENGTHS - 1)]
+
+
+def _limits(model: Centroids, counts: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Half of what 99 % of a language's texts reach, when thinned at random to 1, 2, 4, ... trigrams.
+
+    Any long text fills many columns and so comes near to every centroid, while a short one in the language may miss them. Lengths
+    beyond those of the texts take the last limit. Fewer than FEWEST texts say too little, so there is none.
+    """
+    out, sizes, r = np.zeros(LENGTHS), counts.sum(1), np.random.default_rng(1)
+    for i in range(LENGTHS):
+        long = np.flatnonzero(sizes >= 2 ** i)
+        if len(long) < FEWEST:
+            out[i:] = out[i - 1] if i else 0
+            break
+        thin = counts[long[np.linspace(0, len(long) - 1, min(400, len(long))).astype(int)]]
+        row, column = np.nonzero(thin)
+        thin[row, column] = r.binomial(thin[row, column].astype(np.int64), 2 ** i / thin.sum(1)[row])
+        out[i] = np.quantile((model.vectors(thin) @ middle.T).max(1), 0.01) / 2
+    return out
+
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", sample: int = 4000, centroids: int = 4, order_column: str | None = None) -> Centroids:
     """Learn from at most ``sample`` texts, spread evenly over the languages of the non-null labels.
@@ -79,7 +108,7 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     counts = np.frombuffer(b"".join(got["counts"].to_pylist()), np.uint16).reshape(-1, SLOTS).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     model = Centroids([], np.zeros((0, SLOTS), np.float32), weights)
-    vectors, found = model.vectors(counts), []
+    vectors, found, limits = model.vectors(counts), [], []
     for lang in sorted(set(langs)):
         own = vectors[langs == lang]
         middle = own[np.linspace(0, len(own) - 1, min(centroids, len(own))).astype(int)]
@@ -88,8 +117,9 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
             middle = np.stack([own[near == i].sum(0) if (near == i).any() else m for i, m in enumerate(middle)])
             middle /= np.maximum(np.linalg.norm(middle, axis=1, keepdims=True), 1e-9)
         found.append(middle)
+        limits += [_limits(model, counts[langs == lang], middle)] * len(middle)
         model.languages += [lang] * len(middle)
-    model.centroids = np.concatenate(found)
+    model.centroids, model.limits = np.concatenate(found), np.array(limits)
     return model
 
 
@@ -97,7 +127,8 @@ def identify(docs: DataFrame, model: Centroids, text_column: str = "text", least
     """``docs`` with ``lang_pred``, ``lang_score`` (cosine to the nearest centroid) and ``lang_rejected``.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if nothing was learned. Others
-    get the nearest language, and are rejected when even that is less near than ``least_cosine``. Columns of ``docs`` with the added
+    get the nearest language, and are rejected when even that is less near than ``least_cosine`` or than the limit learned for
+    texts of that language and length. Columns of ``docs`` with the added
     names are replaced.
     """
     added = ("lang_pred", "lang_score", "lang_rejected")
@@ -107,10 +138,14 @@ def identify(docs: DataFrame, model: Centroids, text_column: str = "text", least
     def work(batches):
         for batch in batches:
             texts = batch[text_column]
-            best, score = model.nearest(trigram_counts(texts)) if model.languages else (np.zeros(len(texts), int), np.zeros(len(texts)))
+            best, score, least = np.zeros(len(texts), int), np.zeros(len(texts)), least_cosine
+            if model.languages:
+                counts = trigram_counts(texts)
+                best, score = model.nearest(counts)
+                least = np.maximum(model.least(best, counts), least_cosine)
             known = [bool(model.languages) and t is not None and any(c.isalpha() for c in t) for t in texts.to_pylist()]
             langs = [model.languages[b] if k else "und" for b, k in zip(best, known)]
             score = np.where(known, score, 0.0)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(langs, pa.string()), pa.array(score, pa.float64()), pa.array(~np.array(known, bool) | (score < least_cosine))], schema.names)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(langs, pa.string()), pa.array(score, pa.float64()), pa.array(~np.array(known, bool) | (score < least))], schema.names)
 
     return docs.mapInArrow(work, schema)

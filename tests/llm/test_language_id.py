@@ -1,3 +1,4 @@
+import random
 import zlib
 
 from landform.llm.language_id import fit, identify
@@ -22,3 +23,21 @@ def test_odd_texts(spark):
     assert got[6].lang_rejected and not got[4].lang_rejected and got[5].lang_pred in ("en", "fr")
     assert identify(odd, fit(docs.limit(0))).where("lang_rejected").count() == 6
     assert identify(odd.limit(0), model).count() == 0
+
+
+def test_long_texts_in_no_known_language(spark, data_root):
+    """The foreign texts are made up: random words, and random Chinese and Russian letters."""
+    r = random.Random(1)
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    model = fit(docs.where("doc_id % 4 > 0"), order_column="doc_id")
+    texts = []
+    for size in (100, 300, 1000, 5000):
+        texts.append(" ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 9))) for _ in range(size)))
+        texts.append("".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(size)))
+        texts.append("".join(r.choice("абвгдежзийклмнопрстуфхцчшщъыьэюя   ") for _ in range(size)))
+    foreign = identify(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert foreign.where("lang_rejected").count() == len(texts)
+    held_out = docs.where("doc_id % 4 = 0 and length(text) > 100")
+    for words in (8, 50, 100_000):
+        got = identify(held_out.selectExpr("lang", f"array_join(slice(split(text, ' '), 1, {words}), ' ') text"), model)
+        assert got.where("lang_rejected").count() <= 0.005 * got.count()
