@@ -46,24 +46,34 @@ def host_links(pages: DataFrame, html_column: str) -> DataFrame:
     return linked.unionByName(family).where("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def host_distrust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, steps: int = 12) -> DataFrame:
+def host_distrust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, settled: float = 1e-6) -> DataFrame:
     """``host`` and ``distrust``, its part (0 to 1) in all that reaches the host from seeds.
 
     ``seeds`` has host, ``trusted`` and ``blocked`` (numbers of pages). Trust follows links, as personalised PageRank from
-    trusted seeds; distrust goes from blocked seeds against the links, to hosts that link to bad ones.
+    trusted seeds; distrust goes from blocked seeds against the links, to hosts that link to bad ones. Both spread until no
+    new host is reached and no host's part moves by more than ``settled`` in four steps.
     """
     ways = links.select(F.lit(False).alias("bad"), "a", "b", "weight").union(links.select(F.lit(True), "b", "a", "weight"))
     ways = ways.join(ways.groupBy("bad", "a").agg(F.sum("weight").alias("all")), ["bad", "a"]).select("bad", "a", "b", (F.col("weight") / F.col("all")).alias("part"))
     ways = written(ways, "host-links")
     start = seeds.select("host", F.inline(F.array(F.struct(F.lit(False).alias("bad"), F.col("trusted").cast("double").alias("score")), F.struct(F.lit(True).alias("bad"), F.col("blocked").cast("double").alias("score"))))).where("score > 0")
     start = written(start, "host-seeds")
-    scores = start
-    for step in range(steps):
-        moved = scores.withColumnRenamed("host", "a").join(ways, ["bad", "a"]).select(F.col("b").alias("host"), "bad", (damping * F.col("part") * F.col("score")).alias("score"))
-        scores = moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score"))).groupBy("host", "bad").agg(F.sum("score").alias("score"))
-        if step % 4 == 3:
-            scores = written(scores, "host-scores")
-    return scores.groupBy("host").agg((F.sum(F.when(F.col("bad"), F.col("score")).otherwise(0.0)) / F.sum("score")).alias("distrust"))
+
+    def parts(scores: DataFrame) -> DataFrame:
+        return scores.groupBy("host").agg((F.sum(F.when(F.col("bad"), F.col("score")).otherwise(0.0)) / F.sum("score")).alias("distrust"), F.count("*").alias("kinds"))
+
+    scores, now = start, parts(start)
+    while True:
+        before = now
+        for _ in range(4):
+            moved = scores.withColumnRenamed("host", "a").join(ways, ["bad", "a"]).select(F.col("b").alias("host"), "bad", (damping * F.col("part") * F.col("score")).alias("score"))
+            scores = moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score"))).groupBy("host", "bad").agg(F.sum("score").alias("score"))
+            scores = scores.where("score > 0")  # what is too small for a double has faded out
+        scores = written(scores, "host-scores")
+        now = parts(scores)
+        same = (F.col("n.host") == F.col("o.host")) & (F.col("n.kinds") == F.col("o.kinds")) & (F.abs(F.col("n.distrust") - F.col("o.distrust")) <= settled)
+        if now.alias("n").join(before.alias("o"), same, "left_anti").isEmpty():
+            return now.select("host", "distrust")
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], url_column: str = "url", html_column: str = "html", most_distrust: float = 0.8) -> DataFrame:

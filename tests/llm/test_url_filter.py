@@ -25,3 +25,9 @@ def test_distrust_of_a_chain(spark):
     seeds = spark.createDataFrame([("a", 1, 0), ("c", 0, 1)], "host string, trusted long, blocked long")
     got = {r.host: r.distrust for r in host_distrust(links, seeds, damping=0.5).collect()}
     assert abs(got["b"] - 0.5) < 1e-9 and abs(got["a"] - 0.25 / 1.25) < 1e-9 and abs(got["c"] - 0.8) < 1e-9
+
+
+def test_distrust_reaches_hosts_far_away(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(20)], "a string, b string, weight double")
+    seeds = spark.createDataFrame([("h20", 0, 1)], "host string, trusted long, blocked long")
+    assert {r.host: r.distrust for r in host_distrust(links, seeds).collect()} == {f"h{i}": 1.0 for i in range(21)}
