@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
+MOST_DIFFERENT = (1 << 17) - 1
 WEIGHT_BITS = 12
 _ONE = 1 << WEIGHT_BITS
 _SLOTS = (1 << 9, 1 << 10)
@@ -70,13 +71,10 @@ def _narrowed(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.where(move, edge, low), np.where(over, np.maximum(left, right), size)
 
 
-def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+def _shares(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The different ids, and whole frequencies of at least 1 that sum to a power of two."""
-    symbols, counts = np.unique(ids, return_counts=True)
     bits = max(15, int(len(symbols)).bit_length() + 1)
-    if bits > 18:
-        raise ValueError("more than 131,071 different ids in a frame")
-    shares = np.maximum(1, counts * ((1 << bits) - len(symbols)) // len(ids)).astype(np.int64)
+    shares = np.maximum(1, counts * ((1 << bits) - len(symbols)) // counts.sum()).astype(np.int64)
     shares[shares.argmax()] += (1 << bits) - shares.sum()
     return symbols.astype(np.uint32), shares, bits
 
@@ -91,13 +89,20 @@ def _places(symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """A frame with all ``ids`` (unsigned 32-bit)."""
+    """A frame with all ``ids`` (unsigned 32-bit).
+
+    Ids too varied for one table of frequencies are halved, and the frame holds the frames of both halves.
+    """
     ids = np.asarray(ids, np.uint32)
+    found = np.unique(ids, return_counts=True)
+    if len(found[0]) > MOST_DIFFERENT:
+        first, second = encode(ids[:len(ids) // 2]), encode(ids[len(ids) // 2:])
+        return _HEADER.pack(b"TOKS", len(ids), len(first), 0, 0, 0) + first + second
     if not len(ids):
         return _HEADER.pack(b"TOKF", 0, 0, 0, 0, 0)
     size = min(BLOCK, len(ids))
     lanes = -(-len(ids) // size)
-    symbols, shares, bits = _shares(ids)
+    symbols, shares, bits = _shares(*found)
     sums = np.concatenate([[0], np.cumsum(shares)])
     padded = np.full(lanes * size, ids[-1], np.uint32)
     padded[:len(ids)] = ids
@@ -133,6 +138,12 @@ def encode(ids: np.ndarray) -> bytes:
 def decode(frame: bytes) -> np.ndarray:
     """The ids of a frame; an error if it is damaged."""
     magic, n, size, lanes, different, bits = _HEADER.unpack_from(frame)
+    if magic == b"TOKS":
+        middle = _HEADER.size + size
+        ids = np.concatenate([decode(frame[_HEADER.size:middle]), decode(frame[middle:])])
+        if len(ids) != n:
+            raise ValueError("a token frame is cut short")
+        return ids
     if magic != b"TOKF":
         raise ValueError("not a token frame")
     if not n:

@@ -42,6 +42,11 @@ def test_frames_round_trip_and_show_damage():
         range_coder.decode(bytes(frame))
 
 
+def test_frames_hold_any_number_of_different_ids():
+    ids = np.random.default_rng(1).permutation(300_000).astype(np.uint32)
+    assert (range_coder.decode(range_coder.encode(ids)) == ids).all()
+
+
 def test_token_files(spark, texts, ids, tmp_path):
     docs = spark.createDataFrame([(1000 - i, t) for i, t in enumerate(texts)] + [(None, "a")], "doc_id long, text string").repartition(3)
     write_tokens(docs, str(tmp_path / "tokens"), tokenizer_file())
