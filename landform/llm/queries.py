@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landform.llm import chats, decontamination, language_id, language_model, near_copies, packing, passages, token_files, top_k, url_filter
+from landform.llm import chats, decontamination, hard_negatives, language_id, language_model, mixing, near_copies, packing, passages, spelling, token_files, top_k, url_filter
+from landform.llm.components import written
 from landform.session import new_run_dir
 
 
@@ -93,3 +94,24 @@ BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by the rules above and by its host's neighbours."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict")
+
+
+def hundredth_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def word_forms(documents: DataFrame) -> DataFrame:
+    """Likely form of every word that the documents hold at least three times."""
+    return spelling.spelling_variants(spelling.vocabulary(documents))
+
+
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix by the weights above takes, repeats counted."""
+    docs = written(_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
+    sources = mixing.ranked_weights(docs.groupBy("source").agg(F.sum("size").alias("source_size")), SOURCE_WEIGHTS)
+    mix = mixing.copies(docs, mixing.source_targets(sources))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
