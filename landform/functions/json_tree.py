@@ -1,163 +1,196 @@
-"""Walk JSON text held in a column as a tree, entirely with SQL higher-order functions.
+"""JSON text held in a column: page items, members, keys and leaves, each from one parse a text.
 
-A record is expanded level by level inside one projection: every object or list node is
-replaced in place by its children, so the node array stays in document order and no row
-ever leaves its partition. Objects are parsed twice per level - once as
-``map<string,string>`` (raw child text in document order, numbers exactly as written) and
-once as ``map<string,variant>`` (the child's JSON type) - and lists likewise.
+Texts are read in Arrow batches. Nested values wait on a list of their own, not on the call stack, so records can be nested as deeply as the
+JSON parser allows (thousands of levels). Numbers keep the text they were written with.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJ_TEXT, OBJ_TYPED = "map<string,string>", "map<string,variant>"
-ARR_TEXT, ARR_TYPED = "array<string>", "array<variant>"
-DEFAULT_MAX_DEPTH = 10
-CONTAINERS = ("object", "array")
 
+class Number(float):
+    """A number with a fraction or an exponent, and its text."""
 
-def json_kind(v: Column) -> Column:
-    """Kind of a variant value: object, array, string, scalar (number/boolean) or null."""
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "VOID", F.lit("null"))
-            .when(schema == "STRING", F.lit("string"))
-            .otherwise(F.lit("scalar")))
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
 
 
-def child_kind(raw: Column, v: Column) -> Column:
-    """Kind of a child value from its raw text and its variant.
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is no JSON")
+
+
+_DECODER = json.JSONDecoder(parse_float=Number, parse_constant=_refuse)
+_BETWEEN = re.compile(r"[\s,:]*")
 
-    Only text starting with '{' or '[' pays for a shallow variant cast; a string whose content
-    merely looks like JSON is told apart by that cast failing.
-    """
-    first = F.substring(raw, 1, 1)
-    return (F.when(raw.isNull(), F.lit("null"))
-            .when((first == "{") & F.try_variant_get(v, "$", OBJ_TYPED).isNotNull(), F.lit("object"))
-            .when((first == "[") & F.try_variant_get(v, "$", ARR_TYPED).isNotNull(), F.lit("array"))
-            .when(F.schema_of_variant(v) == "STRING", F.lit("string"))
-            .otherwise(F.lit("scalar")))
 
+class Invalid:
+    """Stands for the value of text that is no JSON."""
 
-def text_kind(raw: Column) -> Column:
-    """Kind of a JSON text value (null for invalid text)."""
-    v = F.try_parse_json(raw)
-    return F.when(v.isNotNull(), json_kind(v))
 
+def parse(text: str | None):
+    """The value of a JSON text, ``Invalid`` if it is none. Of a repeated key the last value counts."""
+    try:
+        return Invalid if text is None else _DECODER.decode(text)
+    except (ValueError, RecursionError):
+        return Invalid
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (SQL has no local variables)."""
-    return F.get(F.transform(F.array(value), body), 0)
 
+def text_of(value) -> str | None:
+    """JSON text of a value, strings without quotes, null as null."""
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, Number):
+        return value.text
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
-def _join(prefix: Column, part: Column) -> Column:
-    return F.when(prefix == "", part).otherwise(F.concat(prefix, F.lit("_"), part))
 
+KINDS = {str: "string", type(None): "null", bool: "boolean", int: "number", Number: "number", list: "list", dict: "object"}
 
-def root_node(raw: Column, kind: Column | None = None) -> Column:
-    """Single-node array for a JSON text that is (by default) an object."""
-    return F.array(F.struct(
-        F.lit("").alias("name"), F.array().cast("array<int>").alias("idx"), F.lit(None).cast("string").alias("key"),
-        (kind if kind is not None else F.lit("object")).alias("kind"), raw.alias("raw"), F.lit(False).alias("marker")))
 
+def described(values: dict) -> list[tuple]:
+    """Name, JSON text and kind of each named value."""
+    return [(name, x if type(x) is str else text_of(x), KINDS[type(x)]) for name, x in values.items()]
 
-def _expand_level(nodes: Column, index_base: int, index_suffix: bool, expand_arrays: bool, markers: bool,
-                  opaque_keys: str | None) -> Column:
-    def parse(n):
-        is_obj, is_arr = n["kind"] == "object", n["kind"] == "array"
-        if expand_arrays:
-            as_text, as_typed = F.when(is_arr, F.from_json(n["raw"], ARR_TEXT)), F.when(is_arr, F.from_json(n["raw"], ARR_TYPED))
+
+def _parts(text: str, at: int) -> Iterator[tuple]:
+    """Key (null in lists), value, begin and end of each part of the object or list that begins at ``at`` in a valid text."""
+    keyed = text[at] == "{"
+    at = _BETWEEN.match(text, at + 1).end()
+    while text[at] not in "]}":
+        key = None
+        if keyed:
+            key, at = _DECODER.scan_once(text, at)
+            at = _BETWEEN.match(text, at).end()
+        value, end = _DECODER.scan_once(text, at)
+        yield key, value, at, end
+        at = _BETWEEN.match(text, end).end()
+
+
+def leaf_values(value, index_base: int = 1, index_suffix: bool = False, expand_arrays: bool = True, opaque_keys: str | None = None) -> dict:
+    """Leaves of a JSON value by name, in document order; see ``leaves``."""
+    found, opaque = {}, opaque_keys and re.compile(opaque_keys)
+    waiting = [("", (), value)]
+    while waiting:
+        name, places, value = waiting.pop()
+        if isinstance(value, dict) and not (opaque and value and all(map(opaque.match, value))):
+            waiting += reversed([(f"{name}_{key}" if name else key, places, x) for key, x in value.items()])
+        elif isinstance(value, list) and expand_arrays:
+            numbered = enumerate(value, index_base)
+            waiting += reversed([(name, (*places, str(i)), x) if index_suffix else (f"{name}_{i}" if name else str(i), places, x) for i, x in numbered])
         else:
-            as_text, as_typed = F.lit(None).cast(ARR_TEXT), F.lit(None).cast(ARR_TYPED)
-        return F.struct(n["name"].alias("name"), n["idx"].alias("idx"), n["key"].alias("key"), n["kind"].alias("kind"),
-                        n["raw"].alias("raw"), n["marker"].alias("marker"),
-                        F.when(is_obj, F.from_json(n["raw"], OBJ_TEXT)).alias("ms"),
-                        F.when(is_obj, F.from_json(n["raw"], OBJ_TYPED)).alias("mv"),
-                        as_text.alias("at"), as_typed.alias("av"))
-
-    def node(name, idx, key, kind, raw, marker=False):
-        return F.struct(name.alias("name"), idx.alias("idx"), key.alias("key"), kind.alias("kind"), raw.alias("raw"),
-                        F.lit(marker).alias("marker"))
-
-    def children(p):
-        keep = F.array(node(p["name"], p["idx"], p["key"], p["kind"], p["raw"]).withField("marker", p["marker"]))
-        from_object = F.transform(F.map_keys(p["ms"]), lambda k, i: node(
-            _join(p["name"], k), p["idx"], k, child_kind(F.get(F.map_values(p["ms"]), i), F.get(F.map_values(p["mv"]), i)),
-            F.get(F.map_values(p["ms"]), i)))
-
-        def element(s, i):
-            pos = i + F.lit(index_base)
-            name = p["name"] if index_suffix else _join(p["name"], pos.cast("string"))
-            idx = F.array_append(p["idx"], pos) if index_suffix else p["idx"]
-            return node(name, idx, F.lit(None).cast("string"), child_kind(s, F.get(p["av"], i)), s)
-
-        from_array = F.transform(p["at"], element)
-        marker = F.array(node(p["name"], p["idx"], p["key"], p["kind"], p["raw"], marker=True))
-        is_obj = (p["kind"] == "object") & ~p["marker"]
-        if opaque_keys:
-            keys = F.map_keys(p["ms"])
-            opaque = is_obj & (F.size(keys) > 0) & F.forall(keys, lambda k: k.rlike(opaque_keys))
-            keep = F.when(opaque, F.array(node(p["name"], p["idx"], p["key"], F.lit("opaque"), p["raw"]))).otherwise(keep)
-            is_obj = is_obj & ~opaque
-        is_arr = (p["kind"] == "array") & ~p["marker"] & F.lit(expand_arrays)
-        if markers:
-            from_object, from_array = F.concat(marker, from_object), F.concat(marker, from_array)
-        return F.when(is_obj, from_object).when(is_arr, from_array).otherwise(keep)
-
-    return F.flatten(F.transform(F.transform(nodes, parse), children))
-
-
-def walk(raw: Column, index_base: int = 1, index_suffix: bool = False, expand_arrays: bool = True,
-         markers: bool = False, max_depth: int = DEFAULT_MAX_DEPTH, opaque_keys: str | None = None) -> Column:
-    """All leaf nodes of a JSON object text, in document order.
-
-    Each node is ``struct(name, idx, key, kind, raw, marker)``: ``name`` joins keys with '_'
-    (list positions inserted, or collected in ``idx`` when ``index_suffix``), ``raw`` is the
-    leaf's JSON text with strings unquoted and JSON null as null. With ``expand_arrays`` off,
-    lists are leaves holding their JSON text. With ``markers`` on, every container also
-    leaves a marker node (used to list object keys). Records nested deeper than
-    ``max_depth`` raise an error instead of being silently cut. Objects whose keys all match
-    the ``opaque_keys`` pattern (such as id-keyed custom field maps) stay whole as one leaf.
+            name = "_".join((name, *places))
+            found.pop(name, None)
+            found[name] = value
+    return found
+
+
+def strings(values: list) -> pa.Array:
+    """Texts as an Arrow array; halves of surrogate pairs, which JSON can escape singly, become question marks."""
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([x and x.encode("utf-8", "replace").decode() for x in values], pa.string())
+
+
+def lists(rows: list[list[tuple] | None], fields: dict[str, pa.DataType]) -> pa.Array:
+    """A list of structs for each row, null where the row is."""
+    offsets, flat = [0], []
+    for row in rows:
+        flat += row or ()
+        offsets.append(len(flat))
+    columns = zip(*flat) if flat else [()] * len(fields)
+    arrays = [strings(list(c)) if kind == pa.string() else pa.array(c, kind) for c, kind in zip(columns, fields.values())]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, list(fields)), mask=pa.array([row is None for row in rows]))
+
+
+def _reader(read: Callable, schema: str, fields: dict[str, pa.DataType]):
+    """``read(text)``, which gives a list of tuples or null, as a function of columns."""
+    def batch(texts: pa.Array) -> pa.Array:
+        return lists([read(text) for text in texts.to_pylist()], fields)
+
+    batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(batch, schema)
+
+
+LEAVES = "array<struct<name:string,value:string,kind:string>>"
+
+
+def leaves(raw: Column, **options) -> Column:
+    """``array<struct<name, value, kind>>`` of the leaves of a JSON text, in document order; of a repeated name the later leaf stays.
+
+    Names join keys with '_'. List items insert their place, counted from ``index_base``, or with ``index_suffix`` put it at the end of
+    the name. Without ``expand_arrays`` a list is one leaf, as JSON text. Objects whose keys all match the pattern ``opaque_keys`` (such as
+    maps keyed by id) stay whole too. ``value`` is JSON text, strings without quotes, null as null; empty lists and objects have no leaves.
+    Null for text that is no JSON.
+    """
+    def read(text):
+        value = parse(text)
+        return None if value is Invalid else described(leaf_values(value, **options))
+
+    return _reader(read, LEAVES, {"name": pa.string(), "value": pa.string(), "kind": pa.string()})(raw)
+
+
+def object_keys(raw: Column) -> Column:
+    """Distinct keys of the objects at any depth of a JSON text, as ``array<struct<key>>``."""
+    def read(text):
+        keys, waiting = {}, [parse(text)]
+        while waiting:
+            value = waiting.pop()
+            if isinstance(value, dict):
+                keys.update(dict.fromkeys(value))
+                waiting += value.values()
+            elif isinstance(value, list):
+                waiting += value
+        return [(key,) for key in keys]
+
+    return _reader(read, "array<struct<key:string>>", {"key": pa.string()})(raw)
+
+
+def members(raw: Column) -> Column:
+    """``array<struct<key, value, kind>>`` of a JSON object's own members, values as JSON text; null for text that is no JSON object."""
+    def read(text):
+        value = parse(text)
+        if not isinstance(value, dict):
+            return None
+        begin = _BETWEEN.match(text, 0).end()
+        found = {key: (x if isinstance(x, str) else None if x is None else text[at:end], KINDS[type(x)]) for key, x, at, end in _parts(text, begin)}
+        return [(key, *x) for key, x in found.items()]
+
+    return _reader(read, LEAVES.replace("name", "key"), {"key": pa.string(), "value": pa.string(), "kind": pa.string()})(raw)
+
+
+def items(body: Column, envelopes: tuple[tuple[str, ...], ...]) -> Column:
+    """``array<struct<position, record>>`` of the objects in a response, as they are written; null if it is no JSON.
+
+    The items are those of a bare list, else of the first path of ``envelopes`` that leads to a list; an object without one is itself
+    the item. Positions count from 1, items that are no objects included.
     """
-    nodes = root_node(raw)
-    open_kinds = list(CONTAINERS) if expand_arrays else ["object"]
-
-    def pending(ns):
-        return F.exists(ns, lambda n: n["kind"].isin(open_kinds) & ~n["marker"])
-
-    for _ in range(max_depth):
-        # a level does no work for records that have no open containers left
-        nodes = let(nodes, lambda ns: F.when(pending(ns), _expand_level(
-            ns, index_base, index_suffix, expand_arrays, markers, opaque_keys)).otherwise(ns))
-    message = F.lit(f"JSON nested deeper than max_depth={max_depth}")
-    return let(nodes, lambda ns: F.when(F.exists(ns, lambda n: n["kind"].isin(open_kinds) & ~n["marker"]),
-                                        F.raise_error(message)).otherwise(ns))
-
-
-def leaf_name(n: Column) -> Column:
-    """Final column name of a node: its path name, then any list positions in suffix mode."""
-    return F.when(F.size(n["idx"]) > 0, F.concat(n["name"], F.lit("_"), F.array_join(n["idx"], "_"))).otherwise(n["name"])
-
-
-def leaves(raw: Column, index_base: int = 1, index_suffix: bool = False, expand_arrays: bool = True,
-           max_depth: int = DEFAULT_MAX_DEPTH, opaque_keys: str | None = None) -> Column:
-    """``array<struct<name, value>>`` of a record's leaves; on a repeated name the later leaf wins."""
-    nodes = F.filter(walk(raw, index_base, index_suffix, expand_arrays, False, max_depth, opaque_keys),
-                     lambda n: ~n["marker"])
-    numbered = F.transform(nodes, lambda n, i: F.struct(leaf_name(n).alias("name"), i.alias("ord"), n["raw"].alias("value")))
-    by_name = F.array_sort(numbered, lambda a, b: (
-        F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1)
-        .when(a["ord"] > b["ord"], -1).when(a["ord"] < b["ord"], 1).otherwise(0)))
-    winners = let(by_name, lambda srt: F.filter(srt, lambda x, i: (i == 0) | (F.get(srt, i - 1)["name"] != x["name"])))
-    return F.transform(F.array_sort(winners, lambda a, b: F.when(a["ord"] < b["ord"], -1).when(a["ord"] > b["ord"], 1).otherwise(0)),
-                       lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))
-
-
-def object_keys(raw: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
-    """Distinct object keys at any depth of a JSON object text."""
-    nodes = walk(raw, markers=True, max_depth=max_depth)
-    return F.array_distinct(F.transform(F.filter(nodes, lambda n: n["key"].isNotNull()), lambda n: n["key"]))
+    def read(text):
+        value = parse(text)
+        if value is Invalid:
+            return None
+        begin = _BETWEEN.match(text, 0).end()
+        if isinstance(value, dict):
+            for path in envelopes:
+                inner = value
+                for key in path:
+                    inner = inner.get(key) if isinstance(inner, dict) else None
+                if isinstance(inner, list):
+                    for key in path:
+                        begin = [at for name, _, at, _ in _parts(text, begin) if name == key][-1]
+                    value = inner
+                    break
+            else:
+                return [(1, text)]
+        return [(i, text[at:end]) for i, (_, x, at, end) in enumerate(_parts(text, begin), 1) if isinstance(x, dict)] if isinstance(value, list) else []
+
+    return _reader(read, "array<struct<position:int,record:string>>", {"position": pa.int32(), "record": pa.string()})(body)

@@ -1,71 +1,61 @@
-"""Flat typed tables from JSON records: two-phase plan (collect names and types), then one projection."""
+"""Flat typed tables from the leaves of JSON records: types are settled by counts over all cells, then one projection applies them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landform.functions.dates import repair_date, repair_timestamp
+from landform.functions.formats import read_day, read_moment
 from landform.functions.text import newlines_to_spaces
 from landform.operators import flatten as fl
-from landform.operators import profile as prof
 
+#: Types a column can get, narrowest first.
+TYPES = ("bigint", "double", "decimal(38,9)", "boolean", "timestamp", "date", "string")
+PLAIN_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?$"
 
-def leaf_names(records: DataFrame, opaque_keys: str | None = fl.HASH_KEYS) -> list[str]:
-    """Distinct leaf names of the records (the width of their flat table)."""
-    with_l = records if "leaves" in records.columns else fl.with_leaves(records, opaque_keys=opaque_keys)
-    return sorted(r[0] for r in with_l.select(F.explode(F.transform("leaves", lambda x: x["name"]))).distinct().collect())
 
-
-def wide_table(records: DataFrame, keys, names, pascal_case: bool = False,
-               opaque_keys: str | None = fl.HASH_KEYS) -> DataFrame:
-    """Key columns plus one text column per leaf name (normalised, collision-free), in one projection."""
-    with_l = records if "leaves" in records.columns else fl.with_leaves(records, opaque_keys=opaque_keys)
-    leaves = with_l.withColumn("_m", F.map_from_entries(F.col("leaves")))
-    renamed = fl.unique_names(names, pascal_case)
-    return leaves.select(*keys, *[newlines_to_spaces(F.col("_m")[n]).alias(renamed[n]) for n in names])
-
-
-def cast_to(c: Column, warehouse_type: str) -> Column:
-    """Apply an inferred warehouse type to a text column (unparseable cells become null)."""
+def cast_to(c: Column, kind: str) -> Column:
+    """Text as a value of one of ``TYPES``; null where it is none. 12.0 is a whole number."""
     t = F.trim(c)
-    if warehouse_type == "INT64":
-        return t.try_cast("bigint")
-    if warehouse_type == "NUMERIC":
-        return t.try_cast("decimal(38,9)")
-    if warehouse_type == "FLOAT64":
-        return F.regexp_replace(t, ",", ".").try_cast("double")
-    if warehouse_type == "BOOLEAN":
-        return F.when(F.lower(t) == "true", True).when(F.lower(t) == "false", False)
-    if warehouse_type == "DATE":
-        return repair_date(t)
-    if warehouse_type == "TIMESTAMP":
-        return repair_timestamp(t)
-    return c
+    if kind == "bigint":
+        return F.when(t.rlike(PLAIN_NUMBER), F.regexp_replace(t, r"\.0+$", "")).try_cast(kind)
+    if kind == "boolean":
+        return F.when(F.lower(t).isin("true", "false"), F.lower(t) == "true")
+    return {"timestamp": read_moment, "date": read_day, "string": lambda _: c}.get(kind, lambda x: F.when(x.rlike(PLAIN_NUMBER), x).try_cast(kind))(t)
 
 
-def typed(df: DataFrame, columns, keep=()) -> tuple[DataFrame, list]:
-    """Infer one type per column over the whole column (one aggregate) and apply it.
+def keeps_value(c: Column, kind: str) -> Column:
+    """Whether the cast value still says what the text says: all digits, no lost leading zero."""
+    value = cast_to(c, kind)
+    if kind in ("double", "decimal(38,9)"):
+        digits = F.length(F.regexp_extract(F.trim(c), r"\.(\d*?)0*$", 1))
+        exact = "decimal(38,15)"
+        return F.coalesce((digits <= (15 if kind == "double" else 9)) & (value.try_cast(exact) == F.trim(c).try_cast(exact)), F.lit(False))
+    return value.isNotNull()
 
-    A column of which a cast would lose any filled cell stays text.
-    """
-    cols = [c for c in columns]
-    if not cols:
-        return df, []
-    names, stats = prof.column_stats(df, cols)
-    types = prof.infer_types(names, stats)
-    lost = [F.count_if((F.trim(F.col(f"`{n}`")) != "") & cast_to(F.col(f"`{n}`"), t).isNull()) for _, n, t in types]
-    types = [(i, n, "STRING" if gone else t) for (i, n, t), gone in zip(types, df.agg(*lost).first())]
-    out = df.select(*keep, *[cast_to(F.col(f"`{n}`"), t).alias(n) for _, n, t in types])
-    return out, types
 
+def column_types(cells: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Type of each column of tables in long form (``by``, ``name``, ``value``): the first that every filled cell fits unchanged.
 
-def non_empty_columns(df: DataFrame, columns, by) -> DataFrame:
-    """Per ``by`` group, the number of columns that are neither all null nor all blank."""
-    stacked = df.select(*by, F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                          F.col(f"`{c}`").cast("string").alias("v")) for c in columns])))
-    per_col = stacked.groupBy(*by, "column_name").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count("v").alias("_filled"),
-        F.count_if(F.col("v").isNotNull() & (F.trim("v") == "")).alias("_blank"))
-    alive = per_col.filter((F.col("_filled") > 0) & (F.col("_blank") < F.col("_rows")))
-    return alive.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("columns"))
+    Columns with only nulls or only blank cells have no row. One aggregate serves all tables, and its parts merge in any order.
+    """
+    filled = cells.where(F.trim("value") != "")
+    fits = filled.groupBy(*by, "name").agg(F.count("*").alias("cells"), *(F.count_if(keeps_value(F.col("value"), t)).alias(t) for t in TYPES[:-1]))
+    kind = F.coalesce(*(F.when(F.col(f"`{t}`") == F.col("cells"), t) for t in TYPES[:-1]), F.lit("string"))
+    return fits.select(*by, "name", kind.alias("type"))
+
+
+def typed_table(records: DataFrame, keys: list[str | Column], taken: list[str], types: dict[str, str], pascal_case: bool = False) -> DataFrame:
+    """``keys`` and one typed column for each leaf name of ``types``, with clean names that differ from each other and from ``taken``."""
+    names = fl.unique_names(types, pascal_case, taken)
+    by_name = F.map_from_entries(F.transform("leaves", lambda x: F.struct(x["name"], x["value"])))
+    cells = records.select(*keys, by_name.alias("_leaves"))
+    return cells.select(*taken, *(cast_to(newlines_to_spaces(F.col("_leaves")[n]), t).alias(names[n]) for n, t in types.items()))
+
+
+def schemas(types: DataFrame, by: tuple[str, ...]) -> dict[tuple, dict[str, str]]:
+    """Column types of every table, by its key; as large as the tables are wide, whatever their rows."""
+    found: dict[tuple, dict[str, str]] = {}
+    for row in types.orderBy(*by, "name").collect():
+        found.setdefault(tuple(row[k] for k in by), {})[row["name"]] = row["type"]
+    return found

@@ -1,17 +1,17 @@
-"""End-to-end loads of landed pages: typed raw and gold tables with an audit, and relational splits."""
+"""End-to-end loads of landed pages: typed raw and gold tables with an audit, relational splits, merged batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landform.functions import json_tree
-from landform.functions.json_tree import ARR_TEXT, ARR_TYPED, json_kind
 from landform.operators import flatten as fl
 from landform.operators import tables as tb
+from landform.operators.batches import merge_batches
+from landform.operators.relational import split_relational
 from landform.session import output_dir
 from landform.sources import pages as pg
-from landform.sources.writers import replace_table
+from landform.sources.writers import replace_table, stored
 from landform.tables import read_table
 
 GROUP = ("account", "source", "entity")
@@ -23,55 +23,44 @@ def _safe(name: str) -> str:
 
 def all_records(pages: DataFrame) -> DataFrame:
     """Records of accepted pages, id-keyed envelopes included (their key is added as ``id``)."""
-    listed = pg.page_records(pages).select(*GROUP, "page_id", "position", "record")
-    keyed = pg.keyed_records(pages).select(
-        *GROUP, "page_id", F.lit(None).cast("int").alias("position"),
-        F.concat(F.lit('{"id":"'), F.col("id"), F.lit('",'), F.expr("substring(record, 2)")).alias("record"))
-    keyed = keyed.withColumn("record", F.when(F.col("record").endswith(",}"), F.regexp_replace("record", ",}$", "}"))
-                             .otherwise(F.col("record")))
-    return listed.unionByName(keyed)
+    columns = (*GROUP, "page_id", "position", "record")
+    keyed = pg.keyed_records(pages).select("*", F.lit(None).cast("int").alias("position"))
+    with_id = F.regexp_replace("record", r"^\s*\{\s*(\}?)", F.concat(F.lit('{"id":"'), F.col("id"), F.lit('"'), F.when(F.col("record").rlike(r"^\s*\{\s*\}"), "").otherwise(","), F.lit("$1")))
+    return pg.page_records(pages).select(*columns).unionByName(keyed.withColumn("record", with_id).select(*columns))
 
 
 def load_pages(pages: DataFrame, root: str) -> DataFrame:
     """The whole landing job: quarantine, flatten, infer, write raw and gold tables, audit.
 
-    Raw and gold tables are one dataset per (source, entity), partitioned by account, each
-    replaced through a staging folder. Returns the audit rows (also written under ``root``).
+    Raw and gold tables are one dataset per (source, entity), partitioned by account, each replaced through a staging folder. The gold copy leaves
+    out columns that hold only nulls or blanks. Returns the audit rows (also written under ``root``): one for each tenant, source and entity.
     """
     spark = pages.sparkSession
-    rejected = pg.rejected_pages(pages)
-    replace_table(rejected, f"{root}/quarantine")
-    recs = fl.with_leaves(all_records(pages), opaque_keys=fl.HASH_KEYS).persist()
-    groups = [(r["source"], r["entity"]) for r in recs.select("source", "entity").distinct().collect()]
+    replace_table(pg.rejected_pages(pages), f"{root}/quarantine")
+    records = stored(fl.with_leaves(all_records(pages), opaque_keys=fl.HASH_KEYS).drop("record"), "landed-leaves")
+    table = ("source", "entity")
+    cells = records.select(*table, F.inline("leaves"))
+    types = tb.schemas(tb.column_types(cells, table), table)
+    empty = tb.schemas(cells.select(*table, "name", F.lit("string").alias("type")).distinct(), table)
     widths = []
-    for source, entity in sorted(groups):
-        part = recs.filter((F.col("source") == source) & (F.col("entity") == entity))
-        names = tb.leaf_names(part)
-        wide = tb.wide_table(part, ["account", "source", "entity"], names,
-                             pascal_case=source in fl.PASCAL_CASE_SOURCES).persist()
-        value_cols = [c for c in wide.columns if c not in GROUP]
-        table, _ = tb.typed(wide, value_cols, keep=list(GROUP))
+    for (source, entity), names in empty.items():
+        filled = types.get((source, entity), {})
+        part = records.where((F.col("source") == source) & (F.col("entity") == entity))
+        # Empty columns come last, so that the gold copy is the raw table's beginning.
+        whole = tb.typed_table(part, list(GROUP), list(GROUP), filled | {n: t for n, t in names.items() if n not in filled}, source in fl.PASCAL_CASE_SOURCES)
         name = _safe(f"{source}_{entity}")
-        raw_path = replace_table(table, f"{root}/raw/{name}", partition_by=["account"])
-        replace_table(spark.read.parquet(raw_path), f"{root}/gold/{name}_gold", partition_by=["account"])
-        widths.append(spark.createDataFrame(tb.non_empty_columns(wide, value_cols, list(GROUP)).collect(),
-                                            "account string, source string, entity string, columns int"))
-        wide.unpersist()
-    counts = pages.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("pages_read"),
-        F.count_if((F.col("http_status") != 200) | F.try_parse_json("body").isNull()).alias("pages_rejected"))
-    rec_counts = recs.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("records"))
-    audit = counts.join(rec_counts, list(GROUP), "left")
-    for w in widths:
-        audit = audit.join(w.withColumnRenamed("columns", f"_w{len(audit.columns)}"), list(GROUP), "left")
-    width_cols = [c for c in audit.columns if c.startswith("_w")]
-    columns = F.coalesce(*[F.col(c) for c in width_cols], F.lit(0)) if width_cols else F.lit(0)
-    records = F.coalesce("records", F.lit(0)).cast("bigint")
-    status = (F.when(records > 0, "success").when(F.col("pages_rejected") == 0, "empty").otherwise("failed"))
-    audit = audit.select(*GROUP, F.col("pages_read").cast("bigint"), F.col("pages_rejected").cast("bigint"),
-                         records.alias("records"), columns.cast("int").alias("columns"), status.alias("status"))
-    replace_table(audit, f"{root}/audit")
-    recs.unpersist()
+        raw = replace_table(whole, f"{root}/raw/{name}", partition_by=["account"])
+        gold = spark.read.schema(whole.schema).parquet(raw).select(whole.columns[:len(GROUP) + len(filled)])
+        replace_table(gold, f"{root}/gold/{name}_gold", partition_by=["account"])
+        widths.append((source, entity, len(filled)))
+    counts = pages.groupBy(*GROUP).agg(F.count("*").alias("pages_read"))
+    rejected = spark.read.parquet(f"{root}/quarantine").groupBy(*GROUP).agg(F.count("*").alias("pages_rejected"))
+    found = records.groupBy(*GROUP).agg(F.count("*").alias("records"))
+    audit = (counts.join(rejected, list(GROUP), "left").join(found, list(GROUP), "left").fillna(0, ["pages_rejected", "records"])
+             .join(spark.createDataFrame(widths, "source string, entity string, columns int"), list(table), "left"))
+    status = F.when(F.col("records") > 0, "success").when(F.col("pages_rejected") == 0, "empty").otherwise("failed")
+    columns = F.when(F.col("records") > 0, F.col("columns")).otherwise(0)
+    replace_table(audit.select(*GROUP, "pages_read", "pages_rejected", "records", columns.alias("columns"), status.alias("status")), f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
 
 
@@ -80,63 +69,53 @@ def run_api_pages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_pages(read_table(spark, data_dir, "landed_pages"), output_dir(spark, "landing"))
 
 
+def normalize_records(records: DataFrame, keys: tuple[str, ...] = fl.RECORD_KEYS, pascal_case: bool = False) -> DataFrame:
+    """JSON records of one endpoint as one flat table: clean names, typed columns, none of them empty."""
+    records = stored(fl.with_leaves(records, opaque_keys=fl.HASH_KEYS).select(*keys, "leaves"), "record-leaves")
+    types = tb.schemas(tb.column_types(records.select(F.inline("leaves")), ()), ())
+    return tb.typed_table(records, list(keys), list(keys), types.get((), {}), pascal_case)
+
+
 def run_normalize_records(spark: SparkSession, data_dir: str, source: str = "imobrix") -> DataFrame:
-    """One source's records as one flat table: clean names, flatten, coerce types, drop empty columns."""
-    recs = pg.page_records(read_table(spark, data_dir, "landed_pages").filter(F.col("source") == source))
-    recs = fl.with_leaves(recs, opaque_keys=fl.HASH_KEYS).persist()
-    names = tb.leaf_names(recs)
-    wide = tb.wide_table(recs, ["page_id", "position"], names, pascal_case=source in fl.PASCAL_CASE_SOURCES).persist()
-    table, _ = tb.typed(wide, [c for c in wide.columns if c not in ("page_id", "position")], keep=["page_id", "position"])
-    return fl.drop_empty_columns(table)
-
-
-def child_rows(rows: DataFrame) -> DataFrame:
-    """Rows of every list of objects found in ``rows`` (through plain objects, not through lists)."""
-    nodes = json_tree.walk(F.col("record"), expand_arrays=False)
-    lists = F.filter(nodes, lambda n: (n["kind"] == "array") &
-                     F.exists(F.from_json(n["raw"], ARR_TYPED), lambda x: json_kind(x) == "object"))
-    found = rows.select("account", "source", F.col("table_name").alias("parent_table"), F.col("row_id").alias("parent_row_id"),
-                        F.explode(lists).alias("_l"))
-    items = F.arrays_zip(F.from_json(F.col("_l.raw"), ARR_TEXT).alias("text"),
-                         F.transform(F.from_json(F.col("_l.raw"), ARR_TYPED), json_kind).alias("kind"))
-    out = (found.select("*", F.posexplode(items).alias("_p", "_i")).filter(F.col("_i.kind") == "object")
-           .select("account", "source", F.concat(F.col("parent_table"), F.lit("_"), F.col("_l.key")).alias("table_name"),
-                   "parent_table", "parent_row_id", F.col("_i.text").alias("record"), (F.col("_p") + 1).alias("_pos"),
-                   F.col("_l.name").alias("_path")))
-    own = F.get_json_object("record", "$.id")
-    derived = F.concat(F.col("parent_row_id"), F.lit("/"), F.col("_path"), F.lit("/"), F.col("_pos").cast("string"))
-    return out.withColumn("row_id", F.coalesce(own, derived)).drop("_pos", "_path")
-
-
-def split_relational(records: DataFrame) -> DataFrame:
-    """All rows of the table family: the entity's parent rows and every nested list-of-objects table.
-
-    Each row carries its own ``row_id`` (the record's ``id``, else derived from the parent key
-    and position) and ``parent_row_id`` pointing at a row of ``parent_table``.
+    """One source's records as one flat table."""
+    records = pg.page_records(read_table(spark, data_dir, "landed_pages").filter(F.col("source") == source))
+    return normalize_records(records, pascal_case=source in fl.PASCAL_CASE_SOURCES)
+
+
+def write_family(records: DataFrame, root: str) -> DataFrame:
+    """Split records by tenant, source and entity into parent and child tables, and write each as a typed table of its own.
+
+    A table lies under ``root`` by source and name, partitioned by account, with ``id``, ``{parent}_id`` and the record's ``page_id`` and
+    ``position``. Returns the rows of each table and tenant.
     """
-    derived = F.concat(F.col("page_id").cast("string"), F.lit("/"), F.col("position").cast("string"))
-    level = records.select("account", "source", F.col("entity").alias("table_name"),
-                           F.lit(None).cast("string").alias("parent_table"), F.lit(None).cast("string").alias("parent_row_id"),
-                           "record", F.coalesce(F.get_json_object("record", "$.id"), derived).alias("row_id"))
-    levels = [level]
-    while True:
-        level = child_rows(level.select("account", "source", "table_name", "row_id", "record")).persist()
-        if level.isEmpty():
-            break
-        levels.append(level)
-    family = levels[0]
-    for lv in levels[1:]:
-        family = family.unionByName(lv)
-    return family
+    key = F.concat_ws("/", "page_id", "position")
+    keep = ("account", "source", "page_id", "position")
+    rows = stored(split_relational(records, F.col("entity"), key, keep), "table-family")
+    table = ("source", "table_name")
+    types = tb.schemas(tb.column_types(rows.select(*table, F.inline("leaves")), table), table)
+    for source, name, parents in rows.groupBy(*table).agg(F.sort_array(F.collect_set("parent_table"))).collect():
+        part = rows.where((F.col("source") == source) & (F.col("table_name") == name))
+        # Two parents can give their tables one name: a's list b_c and a_b's list c.
+        links = [F.when(F.col("parent_table") == p, F.col("parent_id")).alias(f"{p}_id") for p in parents]
+        taken = [*keep, "id", *(f"{p}_id" for p in parents)]
+        typed = tb.typed_table(part, [*keep, "id", *links], taken, types.get((source, name), {}), source in fl.PASCAL_CASE_SOURCES)
+        replace_table(typed, f"{root}/{_safe(source)}/{_safe(name)}", partition_by=["account"])
+    return rows.groupBy("account", "source", "table_name").agg(F.first("parent_table", ignorenulls=True).alias("parent_table"), F.count("*").alias("rows"))
 
 
 def run_relational_split_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split landed records into parent and child tables, write the family, and count rows per table."""
-    recs = pg.page_records(read_table(spark, data_dir, "landed_pages"))
-    family = split_relational(recs)
-    flat = family.select("account", "source", "table_name", "parent_table", "row_id", "parent_row_id",
-                         F.map_from_entries(json_tree.leaves(F.col("record"), expand_arrays=False)).alias("fields"))
-    path = replace_table(flat, f"{output_dir(spark, 'relational')}/tables", partition_by=["source", "table_name"])
-    stored = spark.read.parquet(path)
-    return stored.groupBy("account", "source", "table_name").agg(
-        F.first("parent_table", ignorenulls=True).alias("parent_table"), F.count(F.lit(1)).alias("rows"))
+    """Landed records as parent and child tables, one for each list of objects, with their row counts."""
+    return write_family(pg.page_records(read_table(spark, data_dir, "landed_pages")), f"{output_dir(spark, 'relational')}/tables")
+
+
+def run_union_drifting_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pages of each tenant, source and entity into one table with one type for each column, and write all of them.
+
+    The tables are stored cell by cell, partitioned by source and entity, so that one write serves any number of tenants and
+    columns; ``wide_batches`` gives one of them with its typed columns.
+    """
+    cells = fl.flatten_long(pg.page_records(read_table(spark, data_dir, "landed_pages")), keys=(*fl.RECORD_KEYS, *GROUP), with_kind=True)
+    merged = merge_batches(stored(cells, "batch-cells"), GROUP)
+    path = replace_table(merged, f"{output_dir(spark, 'batches')}/merged", partition_by=["source", "entity"])
+    columns = (*fl.RECORD_KEYS, *GROUP, "column_name", "column_type", "long_value", "double_value", "text_value")
+    return spark.read.schema(merged.schema).parquet(path).select(*columns)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landform.functions import json_tree
 from landform.functions.dates import epoch_to_timestamp
-from landform.functions.json_tree import OBJ_TEXT, text_kind
 from landform.functions.values import as_long
 from landform.operators import flatten as fl
 from landform.sources import pages as pg
@@ -67,24 +66,17 @@ def run_drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_expand_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-level key of a JSON-object body as 'body_<key>'; other bodies give one null row."""
-    pages = _pages(spark, data_dir)
-    is_object = F.coalesce(text_kind(F.col("body")) == "object", F.lit(False))
-    members = F.from_json("body", OBJ_TEXT)
-    entries = F.when(is_object, F.map_entries(members)).otherwise(
-        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))))
-    return (pages.select("page_id", F.explode(entries).alias("_e"))
-            .select("page_id", F.when(F.col("_e.key").isNotNull(), F.concat(F.lit("body_"), F.col("_e.key"))).alias("column_name"),
-                    F.col("_e.value").alias("value")))
+    entries = json_tree.members(F.col("body"))
+    none = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("kind")))
+    return (_pages(spark, data_dir).select("page_id", F.inline(F.coalesce(entries, none)))
+            .select("page_id", F.concat(F.lit("body_"), F.col("key")).alias("column_name"), "value"))
 
 
 def run_coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel flag of scheduling records to 1/0: only true-like text, JSON true or number 1 give 1."""
     recs = _records(spark, data_dir, "agendix")
-    raw = pg.field("Cancelado")
-    kind = F.try_variant_get(F.parse_json("record"), "$.Cancelado", "variant")
-    kind = json_tree.json_kind(kind)
-    true_like = ((kind == "string") & raw.isin("True", "true", "1")) | \
-        ((kind == "scalar") & ((raw == "true") | (raw.try_cast("double") == 1)))
+    flag = F.filter(json_tree.members(F.col("record")), lambda x: x["key"] == "Cancelado")[0]
+    true_like = F.when(flag["kind"] == "string", flag["value"].isin("True", "true", "1")).otherwise((flag["value"] == "true") | (flag["value"].try_cast("double") == 1))
     return recs.select("page_id", "position", F.when(true_like, 1).otherwise(0).cast("int").alias("cancelado"))
 
 

@@ -10,6 +10,7 @@ from landform.functions.text import null_tokens_to_null, split_label_list, strip
 from landform.operators import profile as prof
 from landform.operators.hierarchy import roots_and_depths
 from landform.session import output_dir
+from landform.sources.writers import replace_table
 from landform.tables import read_table
 
 TOOL_COLUMNS = (("tools_labels", "Ferramentas_Principais"), ("support_tools_labels", "Ferramentas_Suporte"))
@@ -54,9 +55,15 @@ def run_normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant detected type and consistency of every task export column."""
+    replace_table(prof.most_frequent(prof.type_offenders(_tasks(spark, data_dir))), f"{output_dir(spark, 'profile')}/offenders")
     return prof.profile_types(_tasks(spark, data_dir))
 
 
+def run_type_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell value of the task export that keeps its column from being all of one type."""
+    return prof.type_offenders(_tasks(spark, data_dir))
+
+
 def run_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse type of every task export column."""
     return prof.infer_schema(_tasks(spark, data_dir))

@@ -10,48 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landform.functions.json_tree import ARR_TEXT, ARR_TYPED, OBJ_TEXT, OBJ_TYPED, json_kind
+from landform.functions import json_tree
 
 # Envelope fields that may hold the item list, in the order they are tried.
-ENVELOPE_PATHS = ("$.data", "$.itens", "$.data.itens", "$.items", "$.value", "$.Content.list")
+ENVELOPES = (("data",), ("itens",), ("data", "itens"), ("items",), ("value",), ("Content", "list"))
 # Sources whose pages hold an id-keyed object of records instead of a list, and its field.
 KEYED_SOURCES = {"membrix": "contacts"}
 
 PAGE_COLUMNS = ["page_id", "account", "source", "entity", "fetched_at"]
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_v", F.try_parse_json("body"))
-
-
-def accepted_pages(pages: DataFrame) -> DataFrame:
-    """Pages with status 200 whose body is valid JSON."""
-    return pages.filter((F.col("http_status") == 200) & F.try_parse_json("body").isNotNull())
+def _opened(pages: DataFrame) -> DataFrame:
+    """Pages with their items, which are null for bodies that are no JSON; pages of another status aren't parsed."""
+    return pages.withColumn("_items", json_tree.items(F.when(F.col("http_status") == 200, F.col("body")), ENVELOPES))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Quarantine: pages that are not accepted, with the reason."""
-    ok_json = F.try_parse_json("body").isNotNull()
-    reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_status "), F.col("http_status").cast("string")))
-              .when(~ok_json, F.lit("invalid json")))
-    return (pages.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("page_id", "account", "source", "entity", "page_no", "fetched_at", "http_status", "reason", "body"))
-
-
-def _items_text_and_kind(body: Column, v: Column) -> tuple[Column, Column]:
-    """Item texts and variant items of the envelope (bare list, first list field, or the lone object)."""
-    def is_list(path):
-        return F.try_variant_get(v, path, ARR_TYPED).isNotNull()
-
-    text = F.when(is_list("$"), F.from_json(body, ARR_TEXT))
-    typed = F.when(is_list("$"), F.try_variant_get(v, "$", ARR_TYPED))
-    for path in ENVELOPE_PATHS:
-        text = text.when(is_list(path), F.from_json(F.get_json_object(body, path), ARR_TEXT))
-        typed = typed.when(is_list(path), F.try_variant_get(v, path, ARR_TYPED))
-    lone = json_kind(v) == "object"
-    text = text.when(lone, F.array(body))
-    typed = typed.when(lone, F.array(v))
-    return text, typed
+    status = F.concat(F.lit("http_status "), F.coalesce(F.col("http_status").cast("string"), F.lit("missing")))
+    reason = F.when(F.col("http_status").eqNullSafe(200), F.lit("invalid json")).otherwise(status)
+    return (_opened(pages).where(F.col("_items").isNull())
+            .select("page_id", "account", "source", "entity", "page_no", "fetched_at", "http_status", reason.alias("reason"), "body"))
 
 
 def page_records(pages: DataFrame, include_keyed: bool = False) -> DataFrame:
@@ -60,29 +39,19 @@ def page_records(pages: DataFrame, include_keyed: bool = False) -> DataFrame:
     Non-object items are skipped. Sources listed in ``KEYED_SOURCES`` are left to
     :func:`keyed_records` unless ``include_keyed``.
     """
-    acc = accepted_pages(pages)
     if not include_keyed:
-        acc = acc.filter(~F.col("source").isin(list(KEYED_SOURCES)))
-    acc = _parsed(acc)
-    text, typed = _items_text_and_kind(F.col("body"), F.col("_v"))
-    items = F.arrays_zip(text.alias("record"), F.transform(typed, json_kind).alias("kind"))
-    return (acc.select(*PAGE_COLUMNS, F.posexplode(items).alias("_pos", "_item"))
-            .filter(F.col("_item.kind") == "object")
-            .select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), "account", "source", "entity",
-                    "fetched_at", F.col("_item.record").alias("record")))
+        pages = pages.filter(~F.col("source").isin(list(KEYED_SOURCES)))
+    return (_opened(pages).select(*PAGE_COLUMNS, F.inline("_items"))
+            .select("page_id", "position", "account", "source", "entity", "fetched_at", "record"))
 
 
 def keyed_records(pages: DataFrame, field: str = "contacts") -> DataFrame:
     """Id-keyed envelope to rows: each all-digit key with an object value gives (id, record)."""
-    acc = accepted_pages(pages).filter(F.col("source").isin(list(KEYED_SOURCES)))
-    inner = F.get_json_object("body", f"$.{field}")
-    entries = F.arrays_zip(F.map_keys(F.from_json(inner, OBJ_TEXT)).alias("id"),
-                           F.map_values(F.from_json(inner, OBJ_TEXT)).alias("record"),
-                           F.transform(F.map_values(F.from_json(inner, OBJ_TYPED)), json_kind).alias("kind"))
-    return (acc.select("page_id", "account", "source", "entity", "fetched_at", F.explode(entries).alias("_e"))
-            .filter(F.col("_e.id").rlike("^[0-9]+$") & (F.col("_e.kind") == "object"))
-            .select("page_id", "account", "source", "entity", "fetched_at",
-                    F.col("_e.id").alias("id"), F.col("_e.record").alias("record")))
+    accepted = pages.filter((F.col("http_status") == 200) & F.col("source").isin(list(KEYED_SOURCES)))
+    outer = accepted.select(*PAGE_COLUMNS, F.inline(json_tree.members(F.col("body")))).where(F.col("key") == field)
+    inner = outer.select(*PAGE_COLUMNS, F.inline(json_tree.members(F.col("value"))))
+    return (inner.where(F.col("key").rlike("^[0-9]+$") & (F.col("kind") == "object"))
+            .select(*PAGE_COLUMNS, F.col("key").alias("id"), F.col("value").alias("record")))
 
 
 def records_of(pages: DataFrame, source: str) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landform.session import new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -47,6 +49,13 @@ def replace_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parqu
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read again, so that no later step computes it anew."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> str:
     """Overwrite only the partitions present in ``df`` (Spark's dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)

@@ -76,3 +76,27 @@ def test_page_envelopes_and_quarantine(spark):
     assert got == [(1, 1, 1), (1, 3, 3), (2, 1, 4), (3, 1, 5), (4, 1, 6)]
     reasons = {r["page_id"]: r["reason"] for r in pg.rejected_pages(pages).collect()}
     assert reasons == {5: "http_status 429", 6: "invalid json"}
+
+
+def test_deep_long_and_odd_texts(spark):
+    # made-up texts: nested 900 levels, one of a million characters, no JSON, half a surrogate pair, a repeated key
+    deep = '{"a":' * 900 + "1" + "}" * 900
+    texts = [deep, json.dumps({"t": "x" * 10**6}), "{", None, '{"h": "\\ud800"}', '{"k": 1, "k": 2}', '{"k": 1} {"k": 2}', '{"k": NaN}', "[]", "{}", '{"n": 1.10, "b": true}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    got = [x and [tuple(leaf) for leaf in x] for (x,) in df.select(json_tree.leaves(F.col("t"))).collect()]
+    assert got == [[("_".join("a" * 900), "1", "number")], [("t", "x" * 10**6, "string")], None, None, [("h", "?", "string")], [("k", "2", "number")], None, None, [], [],
+                   [("n", "1.10", "number"), ("b", "true", "boolean")]]
+    assert [None if x is None else len(x) for (x,) in df.select(json_tree.members(F.col("t"))).collect()] == [1, 1, None, None, 1, 1, None, None, None, 0, 2]
+
+
+def test_maps_keyed_by_id_stay_whole(spark):
+    doc = {"custom": {"0a": 1, "ff": [2]}, "other": {"0a": 1, "x": 2}}
+    assert leaves_of(spark, doc, opaque_keys="^[0-9a-f]{2}$") == {"custom": '{"0a":1,"ff":[2]}', "other_0a": "1", "other_x": "2"}
+
+
+def test_page_with_repeated_key_is_read_and_with_more_text_is_not(spark):
+    pages = spark.createDataFrame([(1, 200, '{"data": 1, "data": [{"id": 1, "id": 2}]}'), (2, 200, '[{"id": 1}] x'), (3, None, "[]")], "page_id long, http_status int, body string")
+    for c in ("account", "source", "entity", "fetched_at", "page_no"):
+        pages = pages.withColumn(c, F.lit("x"))
+    assert [(r.page_id, r.record) for r in pg.page_records(pages).collect()] == [(1, '{"id": 1, "id": 2}')]
+    assert sorted((r.page_id, r.reason) for r in pg.rejected_pages(pages).collect()) == [(2, "invalid json"), (3, "http_status missing")]
