@@ -59,20 +59,22 @@ def stage_dimension(stages: DataFrame) -> DataFrame:
 
 
 def resolve_stage(deals: DataFrame, stages: DataFrame) -> DataFrame:
-    """Stage of each record from three candidate fields, with labels or fixed defaults on a miss."""
+    """Stage of each record from three candidate fields, with labels or fixed defaults on a miss.
+
+    ``dealstage_filled`` keeps a filled ``dealstage``; a blank one takes the stage's label, else its id, else 'No Stage'.
+    """
     d = with_stage_id(deals).join(stage_dimension(stages), F.col("stage_id") == F.col("_sid"), "left")
     hit = F.col("_sid").isNotNull()
     blank_ds = F.col("dealstage").isNull() | (F.trim("dealstage") == "")
     return d.select(
         "*",
-        F.when(hit, F.col("_label")).when(F.col("stage_id").isNull(), F.lit("No Stage"))
-         .otherwise(F.lit("Unknown Stage")).alias("stage_label"),
+        F.when(hit, F.col("_label")).otherwise(F.lit("Unknown Stage")).alias("stage_label"),
         F.when(hit, F.col("_pipeline")).otherwise(F.lit("Unknown Pipeline")).alias("pipeline_name"),
         F.when(hit, F.col("_order")).otherwise(F.lit(0)).cast("int").alias("display_order"),
         F.when(hit, F.col("_closed")).otherwise(F.lit(False)).alias("is_closed"),
         F.when(hit, F.col("_prob")).otherwise(F.lit(0.0)).cast("double").alias("probability"),
-        F.when(blank_ds, F.col("stage_id")).otherwise(F.col("dealstage")).alias("dealstage_filled"),
-    ).drop("_sid", "_label", "_pipeline", "_order", "_closed", "_prob")
+        F.when(~blank_ds, F.col("dealstage")).when(hit, F.col("_label")).otherwise(F.coalesce("stage_id", F.lit("No Stage"))).alias("dealstage_filled"),
+    ).withColumn("stage_source", F.coalesce("stage_source", F.lit("No Source"))).drop("_sid", "_label", "_pipeline", "_order", "_closed", "_prob")
 
 
 def _nonblank(c: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landform.functions.formats import is_time, read_day, read_moment
+from landform.operators.running import running_total
 
 # Cell classes in priority order; ties in dominance go to the earlier class.
 CLASSES = ("integer", "numeric", "float", "boolean", "time", "timestamp", "date", "string")
@@ -170,9 +171,7 @@ def completeness(df: DataFrame) -> DataFrame:
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
     """Count per non-null value as a percentage of all rows (nulls included in the base), ranked."""
-    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
-    order = Window.partitionBy(F.lit(1)).orderBy(F.desc("rows"), "value")
-    return (counts.withColumn("_total", total).filter(F.col("value").isNotNull())
-            .select("value", "rows", _round2(F.col("rows"), F.col("_total")).alias("pct"),
-                    F.row_number().over(order).cast("int").alias("rank")))
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    total = counts.agg(F.sum("rows").alias("_total"))
+    ranked = running_total(counts.where("value is not null"), [F.desc("rows"), F.col("value")], F.lit(1), "rank")
+    return ranked.join(total, F.lit(True)).select("value", "rows", _round2(F.col("rows"), F.col("_total")).alias("pct"), F.col("rank").cast("int"))

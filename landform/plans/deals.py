@@ -10,6 +10,9 @@ from landform.functions.money import MONEY_TYPE, parse_money
 from landform.functions.text import (collapse_whitespace, csv_safe, newlines_to_spaces, remove_bullets,
                                      split_label_list, stringify_cell)
 from landform.operators import deals as ops
+from landform.operators.running import exact_median
+from landform.session import output_dir
+from landform.sources.writers import stored
 from landform.tables import read_table
 
 MERGED_COLUMNS = ["deal_id", "account", "title", "amount", "status", "hs_deal_stage_id", "dealstage",
@@ -175,14 +178,11 @@ def run_deals_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ops.repair_swapped_columns(d)
     d = ops.with_field_defs(d, read_table(spark, data_dir, "field_defs"))
     entries = ops.decoded_entries(F.coalesce("custom_fields", F.create_map().cast("map<string,string>")), F.col("_defs"))
-    named = F.transform(entries, lambda e: F.struct(F.when(e["known"], F.trim(e["field_name"])).otherwise(e["field_key"]).alias("k"),
-                                                    e["field_key"].alias("fk"), e["value"].alias("v")))
-    # one entry per name: on a repeated name the smallest field key wins
-    ordered = F.array_sort(named, lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1)
-                           .when(a["fk"] < b["fk"], -1).when(a["fk"] > b["fk"], 1).otherwise(0))
-    d = d.withColumn("_c", ordered)
-    unique = F.filter(F.col("_c"), lambda x, i: (i == 0) | (F.get(F.col("_c"), i - 1)["k"] != x["k"]))
-    custom = F.map_from_entries(F.transform(unique, lambda x: F.struct(x["k"], x["v"])))
+    named = F.transform(entries, lambda e: F.struct(F.when(e["known"], F.trim(e["field_name"])).otherwise(e["field_key"]).alias("k"), e["value"].alias("v")))
+    d = d.withColumn("_c", named)
+    # Fields of a tenant can share a name: the last entry of the stored map stays.
+    last = F.filter("_c", lambda x, i: ~F.exists(F.slice("_c", i + 2, F.size("_c")), lambda y: y["k"] == x["k"]))
+    custom = F.map_from_entries(last)
     return d.select("deal_id", "account", "title", parse_money(F.col("amount")).alias("amount"), "status", "stage_id",
                     "stage_label", "pipeline_name", "owner_name", "contact_id", "channel", "channel_id",
                     custom.alias("custom"))
@@ -251,11 +251,11 @@ def run_stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, median, min, max and sum of the parsed deal amounts."""
+    """Count, mean, exact median, min, max and sum of the parsed deal amounts."""
     v = _deals(spark, data_dir).select(parse_money(F.col("amount")).alias("v")).filter(F.col("v").isNotNull())
     x = F.col("v").cast("double")
-    return v.agg(F.count("v").alias("count"), F.avg(x).alias("mean"), F.median(F.col("v")).cast("double").alias("median"),
-                 F.min(x).alias("min"), F.max(x).alias("max"), F.sum("v").cast(MONEY_TYPE).alias("sum"))
+    rest = v.agg(F.count("v").alias("count"), F.avg(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max"), F.sum("v").cast(MONEY_TYPE).alias("sum"))
+    return rest.join(exact_median(v, "v"), F.lit(True)).select("count", "mean", "median", "min", "max", "sum")
 
 
 def run_approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,26 +281,27 @@ def run_approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return row.select(F.inline(stacked))
 
 
-TENANT_SALT_BUCKETS = 8
+ROWS_PER_FILE = 1_000_000
 
 
-def split_by_tenant(df: DataFrame, path: str, tenant_col: str = "account", salt_buckets: int = TENANT_SALT_BUCKETS) -> DataFrame:
+def split_by_tenant(df: DataFrame, path: str, tenant_col: str = "account", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write rows as one folder per tenant, replacing only the tenants present; rows per tenant read back.
 
-    Rows are spread over (tenant, salt) before writing, so a tenant holding a large share of
-    the rows is written by several tasks while small tenants still get few files.
+    Rows are counted first: a tenant is dealt over as many tasks, and gets as many files, as its rows need.
     """
-    salt = F.pmod(F.xxhash64(*df.columns[:1]), F.lit(salt_buckets))
-    spread = df.repartition(tenant_col, salt)
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tenant_col).parquet(path))
-    stored = df.sparkSession.read.parquet(path)
-    tenants = [r[0] for r in df.select(tenant_col).distinct().collect()]
-    return stored.filter(F.col(tenant_col).isin(tenants)).groupBy(tenant_col).agg(F.count(F.lit(1)).alias("rows"))
+    spark = df.sparkSession
+    counts = stored(df.groupBy(F.col(tenant_col).alias("_tenant")).agg(F.count("*").alias("_rows")), "tenant-rows")
+    parts = F.ceil(F.col("_rows") / rows_per_file)
+    tasks = counts.agg(F.sum(parts)).first()[0] or 1
+    dealt = df.join(counts, F.col(tenant_col).eqNullSafe(F.col("_tenant"))).withColumn("_part", F.pmod(F.xxhash64(*(c for c, t in df.dtypes if "map" not in t)), parts))
+    spread = dealt.repartition(int(tasks), tenant_col, "_part").drop("_tenant", "_rows", "_part")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tenant_col).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).join(counts.select(F.col("_tenant").alias(tenant_col)), tenant_col)
+    return written.groupBy(tenant_col).agg(F.count("*").alias("rows"))
 
 
 def run_tenant_split_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal records written as one dataset per tenant, with rows per tenant."""
-    from landform.session import output_dir
     return split_by_tenant(_deals(spark, data_dir), output_dir(spark, "deals_by_tenant"))
 
 
