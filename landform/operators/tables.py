@@ -59,3 +59,19 @@ def schemas(types: DataFrame, by: tuple[str, ...]) -> dict[tuple, dict[str, str]
     for row in types.orderBy(*by, "name").collect():
         found.setdefault(tuple(row[k] for k in by), {})[row["name"]] = row["type"]
     return found
+
+
+def conform_schema(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Exactly these columns, in this order and of these types, whatever ``df`` has.
+
+    Columns that are missing are null, others go. In number columns, missing, null and unreadable values are 0.
+    """
+    def conformed(name: str, kind: str) -> Column:
+        number = kind.startswith(("bigint", "int", "double", "float", "decimal"))
+        value = F.col(f"`{name}`") if name in df.columns else F.lit(None).cast(kind)
+        if dict(df.dtypes).get(name) != kind:
+            # 3.7 as text is 3 in a whole-number column.
+            value = F.trim(value.cast("string")).try_cast("double").try_cast(kind) if kind in ("bigint", "int") else value.try_cast(kind)
+        return (F.coalesce(value, F.lit(0).cast(kind)) if number else value).alias(name)
+
+    return df.select(*(conformed(name, kind) for name, kind in columns.items()))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landform.functions.ads import EXACT, MONEY2, metric_decimal
+from landform.operators.tables import conform_schema
 from landform.session import output_dir
 from landform.sources.writers import exists, overwrite_partitions, replace_table
 from landform.tables import read_table
@@ -131,3 +132,67 @@ def run_missing_partitions(spark: SparkSession, data_dir: str, start: str = "202
     calendar = accounts.select("account_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
     present = ins.select("account_id", F.try_to_date(F.col("date_start"), "yyyy-MM-dd").alias("day")).filter(F.col("day").isNotNull()).distinct()
     return calendar.join(present, ["account_id", "day"], "left_anti")
+
+
+#: Actions that get columns of their own in the fixed report; all others stay in the maps.
+REPORTED_ACTIONS = ("lead", "link_click", "landing_page_view", "offsite_conversion.fb_pixel_lead", "onsite_conversion.lead_grouped")
+CUSTOM = "offsite_conversion.custom."
+
+
+def _firsts(entries: Column) -> Column:
+    """The first entry of each action type."""
+    types = F.transform(entries, lambda x: x["action_type"])
+    return F.filter(entries, lambda x, i: F.array_position(types, x["action_type"]) == i + 1)
+
+
+def action_metrics(insights: DataFrame) -> DataFrame:
+    """Actions of each ad, day, age and gender: totals, mean cost per action and custom conversions, by action type.
+
+    A row's action counts once, by its first entry; text that is no number counts 0. ``actions`` sums the counts, ``cost_per_action`` is the mean over
+    all rows of the group, 0 where a row has no cost. ``conversions`` sums count and value of each row's first custom conversion, by its id. Every
+    type is summed on its own before the maps are put together, so an ad with very many rows doesn't gather in one task.
+    """
+    rows = insights.where("age is not null and gender is not null").withColumn("date", F.col("date_start"))
+    custom = F.get(F.filter("actions", lambda x: x["action_type"].startswith(CUSTOM)), 0)
+    worth = F.get(F.filter("action_values", lambda x: x["action_type"] == F.col("_custom.action_type")), 0)["value"]
+
+    def entry(what, kind, count, value):
+        return F.struct(F.lit(what).alias("what"), kind.alias("type"), metric_decimal(count).alias("count"), metric_decimal(value).alias("value"))
+
+    none = F.lit(None).cast("string")
+    found = F.concat(F.array(entry("row", none, F.lit("1"), none)), F.transform(_firsts(F.col("actions")), lambda x: entry("action", x["action_type"], x["value"], none)),
+                     F.transform(_firsts(F.col("cost_per_action_type")), lambda x: entry("cost", x["action_type"], none, x["value"])),
+                     F.when(F.col("_custom").isNotNull(), F.array(entry("custom", F.replace(F.col("_custom.action_type"), F.lit(CUSTOM), F.lit("")), F.col("_custom.value"), worth)))
+                     .otherwise(F.array().cast("array<struct<what:string,type:string,count:decimal(38,10),value:decimal(38,10)>>")))
+    sums = rows.withColumn("_custom", custom).select(*ROLLUP_KEYS, F.inline(found)).groupBy(*ROLLUP_KEYS, "what", "type").agg(F.sum("count").alias("count"), F.sum("value").alias("value"))
+
+    def by_type(what, value):
+        return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col("what") == what, F.struct("type", value)))))
+
+    totals = sums.groupBy(*ROLLUP_KEYS).agg(
+        F.max(F.when(F.col("what") == "row", F.col("count"))).cast("bigint").alias("rows"), by_type("action", F.col("count").cast("bigint")).alias("actions"),
+        by_type("cost", F.col("value").cast("double")).alias("_costs"), by_type("custom", F.struct(F.col("count").cast("bigint").alias("count"), F.col("value").cast("double").alias("value"))).alias("conversions"))
+    return totals.withColumn("cost_per_action", F.transform_values("_costs", lambda _, v: v / F.col("rows"))).drop("_costs")
+
+
+def run_ad_action_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed daily ads report: reported actions with their mean costs in columns of their own, others in maps."""
+    found = action_metrics(read_table(spark, data_dir, "ad_insights"))
+    columns = {k: "string" for k in ROLLUP_KEYS} | {"rows": "bigint"}
+    for action in REPORTED_ACTIONS:
+        name = action.replace(".", "_")
+        found = found.withColumns({f"actions_{name}": F.try_element_at("actions", F.lit(action)), f"cost_per_action_type_{name}": F.try_element_at("cost_per_action", F.lit(action))})
+        columns |= {f"actions_{name}": "bigint", f"cost_per_action_type_{name}": "double"}
+    return conform_schema(found, columns | {c: dict(found.dtypes)[c] for c in ("actions", "cost_per_action", "conversions")})
+
+
+def run_campaign_cost_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, impressions, clicks, leads and cost per lead of each campaign and month."""
+    lead = F.get(F.filter("actions", lambda x: x["action_type"] == "lead"), 0)["value"]
+    month = F.trunc(F.try_to_date("date_start", "yyyy-MM-dd"), "month").alias("month")
+    values = [metric_decimal(c).alias(name) for name, c in (("impressions", F.col("impressions")), ("clicks", F.col("clicks")), ("leads", lead), ("spend", F.col("spend")))]
+    rows = read_table(spark, data_dir, "ad_insights").select("account_id", "campaign_name", month, *values)
+    sums = rows.groupBy("account_id", "campaign_name", "month").agg(*(F.sum(c).alias(c) for c in ("impressions", "clicks", "leads", "spend")))
+    leads = F.floor("leads").cast("bigint")
+    return sums.select("account_id", "campaign_name", "month", F.floor("impressions").cast("bigint").alias("impressions"), F.floor("clicks").cast("bigint").alias("clicks"),
+                       leads.alias("leads"), F.round("spend", 2).cast(MONEY2).alias("spend"), (F.col("spend").cast("double") / F.nullif(leads, F.lit(0))).alias("cost_per_lead"))

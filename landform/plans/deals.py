@@ -347,3 +347,20 @@ def run_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal properties: requested and essential ones that exist, without internal stage fields, renamed."""
     return select_properties(_deals(spark, data_dir), DEAL_PROPERTIES, DEAL_ESSENTIALS, exclude=(r"^hs_",),
                              rename={"dealstage": "stage", "owner_id": "owner"}, base=("record_id", "deal_id", "account"))
+
+
+def stage_history(records: DataFrame) -> DataFrame:
+    """Stays of deals in stages from their resolved records: neighbouring records with one stage are one stay.
+
+    A stay begins with its first record's ``updated_at`` and ends when the next one begins. Records without a stage don't count.
+    """
+    order = Window.partitionBy("deal_id").orderBy("batch_no", "record_id")
+    begins = records.where("stage_id is not null").withColumn("_before", F.lag("stage_id").over(order)).where("_before is null or _before != stage_id")
+    entered = repair_timestamp(F.col("updated_at"))
+    stays = begins.withColumn("entered_at", entered).withColumns({"stay_no": F.row_number().over(order), "left_at": F.lead("entered_at").over(order)})
+    return stays.select("deal_id", "stay_no", "account", "stage_id", "stage_label", "entered_at", "left_at", F.datediff("left_at", "entered_at").alias("days"))
+
+
+def run_deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each deal entered and left its stages."""
+    return stage_history(ops.resolve_stage(_deals(spark, data_dir), read_table(spark, data_dir, "deal_stages")))

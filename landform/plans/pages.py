@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landform.functions import json_tree
 from landform.functions.dates import epoch_to_timestamp
-from landform.functions.values import as_long
+from landform.functions.values import as_long, scalar_key
 from landform.operators import flatten as fl
 from landform.sources import pages as pg
 from landform.tables import read_table
@@ -75,7 +76,7 @@ def run_expand_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel flag of scheduling records to 1/0: only true-like text, JSON true or number 1 give 1."""
     recs = _records(spark, data_dir, "agendix")
-    flag = F.filter(json_tree.members(F.col("record")), lambda x: x["key"] == "Cancelado")[0]
+    flag = F.get(F.filter(json_tree.members(F.col("record")), lambda x: x["key"] == "Cancelado"), 0)
     true_like = F.when(flag["kind"] == "string", flag["value"].isin("True", "true", "1")).otherwise((flag["value"] == "true") | (flag["value"].try_cast("double") == 1))
     return recs.select("page_id", "position", F.when(true_like, 1).otherwise(0).cast("int").alias("cancelado"))
 
@@ -138,3 +139,62 @@ def run_sum_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.aggregate(splits, zero, lambda acc, s: (acc + F.coalesce(s["fixedValue"].try_cast("decimal(38,9)"), zero)).cast("decimal(38,9)"))
     return recs.select("page_id", "position", pg.field("id").alias("payment_id"),
                        total.cast("decimal(38,9)").alias("split_total"))
+
+
+COMPANY = "array<struct<company_id:string,company_name:string,parent_id:string,depth:int,position:int,record:string>>"
+
+
+def _companies(texts: pa.Array) -> pa.Array:
+    """Every company object of a response, sub-companies at any depth included."""
+    rows = []
+    for text in texts.to_pylist():
+        value = json_tree.parse(text)
+        value = value.get("data", value) if isinstance(value, dict) else None
+        waiting, found = [(value, None, 0)], []
+        while waiting:
+            company, parent, depth = waiting.pop()
+            if not isinstance(company, dict):
+                continue
+            own = json_tree.text_of(company.get("company_id"))
+            inner = company.get("sub_companies")
+            waiting += reversed([(x, own, depth + 1) for x in inner] if isinstance(inner, list) else [])
+            kept = {k: x for k, x in company.items() if k != "sub_companies"}
+            found.append((own, json_tree.text_of(company.get("company_name")), parent, depth, len(found), json_tree.text_of(kept)))
+        rows.append(found)
+    text = pa.string()
+    return json_tree.lists(rows, {"company_id": text, "company_name": text, "parent_id": text, "depth": pa.int32(), "position": pa.int32(), "record": text})
+
+
+def union_parent_children(pages: DataFrame) -> DataFrame:
+    """Parent companies and their sub-companies as rows of one table, each company of an account once, as last fetched.
+
+    ``parent_id`` is the company that listed it last, null if none ever did; a company's own page says nothing about its parent. Names are trimmed, blank
+    ones are null. Objects without an id can't be told apart and are left out, as are pages that were rejected.
+    """
+    found = pages.where("http_status = 200").select("account", "page_id", "fetched_at", F.inline(F.arrow_udf(_companies, COMPANY)(F.col("body"))))
+    found = found.withColumns({"company_id": F.trim("company_id"), "parent_id": F.trim("parent_id")}).where("company_id != ''")
+    name = F.when(F.trim("company_name") != "", F.trim("company_name"))
+    order = F.struct("fetched_at", "page_id", "position")
+    listed = F.when(F.col("parent_id") != F.col("company_id"), order)
+    return found.groupBy("account", "company_id").agg(
+        F.max_by(name, F.when(name.isNotNull(), order)).alias("company_name"), F.max_by("parent_id", listed).alias("parent_id"),
+        F.max("fetched_at").alias("fetched_at"), F.max_by("record", order).alias("record"))
+
+
+def run_union_parent_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All companies and sub-companies of every account in one table."""
+    return union_parent_children(read_table(spark, data_dir, "company_pages"))
+
+
+def run_receivables_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing payments in their latest state, totalled by account, due month and status."""
+    recs = _records(spark, data_dir, "cobrabem")
+    latest = F.max_by(F.struct("dueDate", "status", "paymentDate", "value", "netValue"), F.struct("fetched_at", "page_id", "position")).alias("p")
+    fields = [pg.field(f).alias(f) for f in ("dueDate", "status", "paymentDate", "value", "netValue")]
+    current = (recs.select("account", scalar_key(pg.field("id")).alias("payment"), "fetched_at", "page_id", "position", *fields).where("payment is not null")
+               .groupBy("account", "payment").agg(latest).select("account", "p.*"))
+    amounts = {c: F.coalesce(F.col(c).try_cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)")) for c in ("value", "netValue")}
+    month = F.trunc(F.when(F.col("dueDate").rlike(r"^\d{4}-\d\d-\d\d$"), F.try_to_date("dueDate", "yyyy-MM-dd")), "month")
+    return current.groupBy("account", month.alias("month"), "status").agg(
+        F.count("*").alias("payments"), F.count_if(F.trim("paymentDate") != "").alias("paid"),
+        F.sum(amounts["value"]).cast("decimal(38,9)").alias("value"), F.sum(amounts["netValue"]).cast("decimal(38,9)").alias("net_value"))
