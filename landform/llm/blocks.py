@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from landform.session import new_run_dir
 
-ROWS_PER_BLOCK = 4096
+#: Bytes from which on a document is a block of its own, so that 4,096 documents of a block never exceed 1 GB.
+LONG = 1 << 18
 
 
 def partitions(spark: SparkSession) -> int:
@@ -29,13 +30,15 @@ def partitions(spark: SparkSession) -> int:
 def store_blocks(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once as ``block`` (long), ``row`` (a unique long) and ``doc`` (a struct of all columns).
 
-    Blocks follow the splits of the input, so nothing is shuffled.
+    Blocks follow the splits of the input, so nothing is shuffled. They hold up to 4,096 rows; a row of LONG bytes of text is one by itself.
     """
     spark = rows.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
     number = F.monotonically_increasing_id()
     dealt = (rows.select(F.struct("*").alias("doc")).withColumn("row", number)
              .withColumn("block", F.shiftright("row", 33) * F.lit(1 << 21) + F.shiftright(F.col("row").bitwiseAND((1 << 33) - 1), 12)))
+    size = sum((F.coalesce(F.octet_length(F.col("doc").getField(f.name)), F.lit(0)) for f in rows.schema if f.dataType.typeName() in ("string", "binary")), F.lit(0))
+    dealt = dealt.withColumn("block", F.when(size < LONG, F.col("block")).otherwise(F.col("row") + F.lit(1 << 62)))
     (dealt.write.bucketBy(partitions(spark), "block").option("path", new_run_dir(spark, name)).saveAsTable(name))
     return spark.table(name)
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landform.llm.components import written
+from landform.sources.writers import stored as written
 from landform.session import new_run_dir
 
 #: Bytes of asking vectors that one pass over all rows sends to every task.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +15,19 @@ from landform.llm.arrays import lower_ascii, slices, text_bytes
 
 SLOTS = 4096
 LENGTHS, FEWEST = 24, 20
+#: Texts counted at once; each takes 16 KB of counts, and as much again for every step with them.
+ROWS = 256
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ROWS rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def trigram_counts(column) -> np.ndarray:
     """Counts of letter trigrams of each text (white space and marks count as one blank), in SLOTS hashed columns."""
     flat, offsets = text_bytes(column)
@@ -99,7 +109,7 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     picked = labelled.where(chance < share[F.col(language_column)]).select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
 
     def count(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = np.minimum(trigram_counts(batch["text"]), 65535).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
 
@@ -136,7 +146,7 @@ def identify(docs: DataFrame, model: Centroids, text_column: str = "text", least
     schema = T.StructType([docs.schema[c] for c in names] + T._parse_datatype_string("lang_pred string, lang_score double, lang_rejected boolean").fields)
 
     def work(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch[text_column]
             best, score, least = np.zeros(len(texts), int), np.zeros(len(texts)), least_cosine
             if model.languages:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from landform.llm import blocks as B
 from landform.llm.arrays import SPACE, lower_ascii, slices, span_hashes, text_bytes, word_spans
-from landform.llm.components import written
+from landform.sources.writers import stored as written
 from landform.session import new_run_dir
 
 ENDINGS, WIDTH, BACK = 79, 16, 3

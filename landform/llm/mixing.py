@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landform.llm.components import written
+from landform.sources.writers import stored as written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a block on average.

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from landform.llm import blocks as B
 from landform.llm.arrays import lower_ascii, mix, shingle_sets, text_bytes
-from landform.llm.components import components, written
+from landform.operators.components import components
+from landform.sources.writers import stored as written
 
 SEEDS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 #: Sets of one tile side; larger groups are spread over several tiles.

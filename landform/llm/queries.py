@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landform.llm import chats, decontamination, hard_negatives, language_id, language_model, mixing, near_copies, packing, passages, spelling, token_files, top_k, url_filter
-from landform.llm.components import written
+from landform.sources.writers import stored as written
 from landform.session import new_run_dir
 
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landform.llm.components import written
+from landform.sources.writers import stored as written
 
 #: Queries sent to all tasks at once; more are searched in further passes.
 QUERY_BLOCK = 4096
