@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landform.llm.arrays import lower_ascii, slices, text_bytes
+from landform.llm.token_ids import forget_words
 
 SLOTS = 4096
 LENGTHS, FEWEST = 24, 20
@@ -23,6 +24,7 @@ _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most ROWS rows."""
+    forget_words()
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             yield batch.slice(start, ROWS)

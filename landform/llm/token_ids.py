@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from landform.llm.arrays import release_memory
+
 #: Words kept by each Python worker before it starts anew: bounds its memory, changes no result.
 KEPT_WORDS = 600_000
 #: Closing marks that such a tokenizer always splits from a letter before them.
@@ -108,3 +110,9 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker; later tasks go on with the words it knows."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Drop what this Python worker keeps for encoding (up to some hundred MB), before other work that needs the memory."""
+    encoder.cache_clear()
+    release_memory()
