@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from landform.llm import blocks as B
 from landform.llm.arrays import lower_ascii, mix, shingle_sets, text_bytes
-from landform.llm.token_ids import forget_words
 from landform.operators.components import components
 from landform.sources.writers import stored as written
 
@@ -44,7 +43,6 @@ def shingled(stored: DataFrame, words: int, percent: int) -> DataFrame:
     buckets = B.partitions(stored.sparkSession)
 
     def send(group: pa.Table) -> pa.Table:
-        forget_words()
         flat, offsets = text_bytes(group["c1"])
         hashes, _ = shingle_sets(lower_ascii(flat), offsets, words)
         return B.send_keys(group["block"][0].as_py(), mix(hashes), buckets)
