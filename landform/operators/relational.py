@@ -55,14 +55,17 @@ def _rows(records: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([*columns, leaves], ["table_name", "parent_table", "id", "parent_id", "leaves"]))
 
 
-def split_relational(records: DataFrame, table: Column, key: Column, keep: tuple[str, ...]) -> DataFrame:
+def split_relational(records: DataFrame, table: Column | None = None, key: Column | None = None, keep: tuple[str, ...] = ("account", "source", "page_id", "position")) -> DataFrame:
     """Rows of all tables that JSON object texts in ``record`` spread over, from one parse a record.
 
     The record itself is a row of ``table``. A list that holds objects becomes table ``{table}_{field}``, named for the list's own field; plain
     objects on the way only lengthen leaf names. Items that are no objects are skipped there, lists without objects stay leaves, as JSON text, as do maps
     keyed by 40-hex ids, whose keys would otherwise become thousands of columns.
     ``id`` is the object's own, else derived: ``key`` for the record, the parent's id and the place for others. ``parent_id`` is the ``id`` of the
-    row of ``parent_table`` that held the list. Rows keep the columns ``keep`` of their record.
+    row of ``parent_table`` that held the list. Rows keep the columns ``keep`` of their record. If not given, the table is named by
+    ``entity`` and the key made of ``page_id`` and ``position``.
     """
+    table = F.col("entity") if table is None else table
+    key = F.concat_ws("/", "page_id", "position") if key is None else key
     rows = F.arrow_udf(_rows, ROWS)(F.struct(F.col("record"), table.alias("table"), key.alias("key")))
     return records.select(*keep, F.inline(rows))

@@ -45,6 +45,15 @@ def column_types(cells: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return fits.select(*by, "name", kind.alias("type"))
 
 
+def typed(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """Text columns of a flat table with their types applied, and these types. A column with a cell that no type keeps, even a blank one, stays text."""
+    stacked = df.select(F.inline(F.array(*(F.struct(F.lit(n).alias("name"), F.col(f"`{n}`").alias("value")) for n in columns))))
+    # A blank cell fits no type but text.
+    found = schemas(column_types(stacked.withColumn("value", F.when(F.trim("value") == "", "blank").otherwise(F.col("value"))), ()), ()).get((), {})
+    types = {n: found.get(n, "string") for n in columns}
+    return df.select(*keep, *(cast_to(F.col(f"`{n}`"), t).alias(n) for n, t in types.items())), types
+
+
 def typed_table(records: DataFrame, keys: list[str | Column], taken: list[str], types: dict[str, str], pascal_case: bool = False) -> DataFrame:
     """``keys`` and one typed column for each leaf name of ``types``, with clean names that differ from each other and from ``taken``."""
     names = fl.unique_names(types, pascal_case, taken)

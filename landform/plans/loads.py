@@ -88,9 +88,8 @@ def write_family(records: DataFrame, root: str) -> DataFrame:
     A table lies under ``root`` by source and name, partitioned by account, with ``id``, ``{parent}_id`` and the record's ``page_id`` and
     ``position``. Returns the rows of each table and tenant.
     """
-    key = F.concat_ws("/", "page_id", "position")
     keep = ("account", "source", "page_id", "position")
-    rows = stored(split_relational(records, F.col("entity"), key, keep), "table-family")
+    rows = stored(split_relational(records, keep=keep), "table-family")
     table = ("source", "table_name")
     types = tb.schemas(tb.column_types(rows.select(*table, F.inline("leaves")), table), table)
     for source, name, parents in rows.groupBy(*table).agg(F.sort_array(F.collect_set("parent_table"))).collect():

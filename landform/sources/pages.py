@@ -25,6 +25,11 @@ def _opened(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_items", json_tree.items(F.when(F.col("http_status") == 200, F.col("body")), ENVELOPES))
 
 
+def accepted_pages(pages: DataFrame) -> DataFrame:
+    """Pages with status 200 whose body is valid JSON."""
+    return _opened(pages).where("_items is not null").drop("_items")
+
+
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Quarantine: pages that are not accepted, with the reason."""
     status = F.concat(F.lit("http_status "), F.coalesce(F.col("http_status").cast("string"), F.lit("missing")))
