@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 LANDING_TABLES = (
     "landed_pages", "crm_deals", "crm_contacts", "deal_stages", "crm_users", "field_defs",
     "ad_insights", "gads_rows", "geo_targets", "task_export", "export_lines", "lead_fields",
+    "company_pages",
 )
 
 
