@@ -10,7 +10,9 @@ from landform.functions import json_tree
 from landform.functions.dates import epoch_to_timestamp
 from landform.functions.values import as_long, scalar_key
 from landform.operators import flatten as fl
+from landform.session import output_dir
 from landform.sources import pages as pg
+from landform.sources.writers import replace_table
 from landform.tables import read_table
 
 
@@ -26,7 +28,8 @@ def _records(spark: SparkSession, data_dir: str, source: str | None = None) -> D
 
 
 def run_read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed pages to one row per record, whatever the envelope (id-keyed sources excluded)."""
+    """Landed pages to one row per record, whatever the envelope (id-keyed sources excluded); rejected pages are stored with their reason."""
+    replace_table(pg.rejected_pages(_pages(spark, data_dir)), f"{output_dir(spark, 'pages')}/quarantine")
     return _records(spark, data_dir).select("page_id", "position", "account", "source", "entity", "fetched_at", "record")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from landform.functions import json_tree
 from landform.operators import flatten as fl
+from landform.plans.pages import run_read_pages
+from landform.session import output_dir
 from landform.sources import pages as pg
 
 
@@ -100,3 +102,9 @@ def test_page_with_repeated_key_is_read_and_with_more_text_is_not(spark):
         pages = pages.withColumn(c, F.lit("x"))
     assert [(r.page_id, r.record) for r in pg.page_records(pages).collect()] == [(1, '{"id": 1, "id": 2}')]
     assert sorted((r.page_id, r.reason) for r in pg.rejected_pages(pages).collect()) == [(2, "invalid json"), (3, "http_status missing")]
+
+
+def test_reading_pages_stores_the_rejected_ones(spark, small_dir):
+    read = {r.page_id for r in run_read_pages(spark, small_dir).collect()}
+    stored = spark.read.parquet(f"{output_dir(spark, 'pages')}/quarantine").collect()
+    assert stored and not read & {r.page_id for r in stored} and all(r.reason == "invalid json" or r.http_status != 200 for r in stored)
