@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landform.functions.ads import EXACT, MONEY2, metric_decimal
 from landform.operators.tables import conform_schema
 from landform.session import output_dir
-from landform.sources.writers import exists, overwrite_partitions, replace_table
+from landform.sources.writers import refresh_days
 from landform.tables import read_table
 
 ROLLUP_KEYS = ("ad_id", "date", "age", "gender")
@@ -53,15 +53,8 @@ def refresh_trailing_days(insights: DataFrame, target: str, as_of: dt.date, days
     lo, hi = trailing_window(as_of, days)
     window_rows = insights.filter((F.col("date_start") >= lo) & (F.col("date_start") <= hi))
     rollup = daily_rollup(window_rows)
-    spark = insights.sparkSession
-    read = lambda: spark.read.schema(rollup.schema).parquet(target)
-    inside = (F.col("date") >= lo) & (F.col("date") <= hi)
-    if exists(spark, target) and not read().where(inside).select("date").distinct().join(rollup.select("date"), "date", "left_anti").isEmpty():
-        # days that have lost all their rows can't be overwritten one by one
-        replace_table(read().where(~inside).unionByName(rollup).hint("rebalance", "date"), target, partition_by=["date"])
-    else:
-        overwrite_partitions(rollup, target, ["date"])
-    stored = read()
+    refresh_days(rollup, target, lo, hi)
+    stored = insights.sparkSession.read.schema(rollup.schema).parquet(target)
     return stored.filter((F.col("date") >= lo) & (F.col("date") <= hi)).select(*ROLLUP_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landform.session import new_run_dir
 
@@ -63,6 +64,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by, fmt: str = "par
     return path
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` exists and holds at least one partition of ``column``."""
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(target))
+
+
+def refresh_days(df: DataFrame, path: str, first: str, last: str | None = None) -> None:
+    """Make ``df`` the content of the days from ``first`` to ``last`` in a table with a partition for each ``date``.
+
+    Only these days are written. A stored day that ``df`` has no rows for is overwritten by an empty file.
+    """
+    spark = df.sparkSession
+    inside = F.col("date") >= first
+    if last is not None:
+        inside &= F.col("date") <= last
+    gone = []
+    if has_partitions(spark, path, "date"):
+        days = spark.read.schema(df.schema).parquet(path).where(inside).select("date").distinct()
+        gone = [r["date"] for r in days.join(df.select("date"), "date", "left_anti").collect()]
+    overwrite_partitions(df.where(inside).hint("rebalance", "date"), path, ["date"])
+    for day in gone:
+        df.sparkSession.createDataFrame([], df.drop("date").schema).write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Append rows to a stored table; columns may differ between appends."""
     df.write.mode("append").format(fmt).save(path)
