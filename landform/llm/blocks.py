@@ -20,6 +20,8 @@ from landform.session import new_run_dir
 
 #: Bytes from which on a document is a block of its own, so that 4,096 documents of a block never exceed 1 GB.
 LONG = 1 << 18
+#: Keys that are looked up at once.
+PART = 1 << 17
 
 
 def partitions(spark: SparkSession) -> int:
@@ -109,10 +111,13 @@ SENT = "bucket int, block long, keys binary"
 
 def send_keys(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
     """Rows of a block for ``shared_keys``; ``keys`` are 64-bit hashes."""
-    marks = np.unique(marked(keys, buckets))
-    found, begins = np.unique(marks >> np.uint64(32), return_index=True)
-    parts = np.split((marks & np.uint64(0xFFFFFFFF)).astype(np.uint32), begins[1:])
-    return table(SENT, [found.astype(np.int32), [block] * len(found), [packed(p) for p in parts[:len(found)]]])
+    marks = np.concatenate([np.unique(marked(keys[i:i + PART], buckets)) for i in range(0, max(1, len(keys)), PART)])
+    marks.sort()
+    marks = marks[np.append(True, marks[1:] != marks[:-1])[:len(marks)]]
+    of = (marks >> np.uint64(32)).astype(np.int32)
+    begins = np.flatnonzero(np.diff(of, prepend=-1))
+    found, parts = of[begins], np.split(marks.astype(np.uint32), begins[1:])
+    return table(SENT, [found, [block] * len(found), [packed(p) for p in parts[:len(found)]]])
 
 
 def marked(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -120,10 +125,16 @@ def marked(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
-def is_shared(keys: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
-    """Which 64-bit keys of a block the answers name."""
-    named = np.sort(joined(answers["keys"], np.uint64))
-    if not len(named) or not len(keys):
+def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which of the ``keys`` the sorted values hold."""
+    if not len(ordered):
         return np.zeros(len(keys), bool)
-    marks = marked(keys, buckets)
-    return named[np.minimum(np.searchsorted(named, marks), len(named) - 1)] == marks
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
+def is_shared(keys: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
+    """Which 64-bit keys of a block the answers name. Keys are looked up in parts, so that a large block takes little more memory than its keys."""
+    named, held = np.sort(joined(answers["keys"], np.uint64)), np.zeros(len(keys), bool)
+    for part in (slice(i, i + PART) for i in range(0, len(keys), PART)):
+        held[part] = among(marked(keys[part], buckets), named)
+    return held

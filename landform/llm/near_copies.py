@@ -44,18 +44,21 @@ def shingled(stored: DataFrame, words: int, percent: int) -> DataFrame:
 
     def send(group: pa.Table) -> pa.Table:
         flat, offsets = text_bytes(group["c1"])
-        hashes, _ = shingle_sets(lower_ascii(flat), offsets, words)
-        return B.send_keys(group["block"][0].as_py(), mix(hashes), buckets)
+        keys, _ = shingle_sets(lower_ascii(flat), offsets, words)
+        for i in range(0, len(keys), B.PART):
+            keys[i:i + B.PART] = mix(keys[i:i + B.PART])
+        return B.send_keys(group["block"][0].as_py(), keys, buckets)
 
     def judge(docs: pa.Table, answers: pa.Table) -> pa.Table:
         flat, offsets = text_bytes(docs["c1"])
         hashes, bounds = shingle_sets(lower_ascii(flat), offsets, words)
         keys = mix(hashes)
         held = B.is_shared(keys, answers, buckets)
-        ordered = np.sort(keys)
-        twice = ordered[1:][ordered[1:] == ordered[:-1]]
-        if len(twice):
-            held |= twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
+        keys.sort()
+        twice = keys[1:][keys[1:] == keys[:-1]]
+        del keys
+        for part in (slice(i, i + B.PART) for i in range(0, len(hashes), B.PART)):
+            held[part] |= B.among(mix(hashes[part]), twice)
         n = np.diff(bounds)
         top = np.diff(np.concatenate([[0], np.cumsum(held)])[bounds])
         may = (n > 0) & (100 * top >= percent * n)
