@@ -1,5 +1,6 @@
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landform.functions import json_tree
@@ -108,3 +109,12 @@ def test_reading_pages_stores_the_rejected_ones(spark, small_dir):
     read = {r.page_id for r in run_read_pages(spark, small_dir).collect()}
     stored = spark.read.parquet(f"{output_dir(spark, 'pages')}/quarantine").collect()
     assert stored and not read & {r.page_id for r in stored} and all(r.reason == "invalid json" or r.http_status != 200 for r in stored)
+
+
+def test_long_batches_are_read_in_small_parts(spark):
+    texts = spark.range(3000, numPartitions=1).select("id", F.repeat(F.lit("x"), F.when(F.col("id") == 7, 3 << 20).otherwise(2000)).alias("t"))
+    size = json_tree.in_parts(lambda rows: pa.array([rows.nbytes if len(rows) > 1 else 0] * len(rows), pa.int64()), "long")
+    sizes = [r.size for r in texts.select("id", size("t").alias("size")).orderBy("id").collect()]
+    assert len(sizes) == 3000 and sizes[7] == 0 and 0 < max(sizes) <= json_tree.PART_BYTES
+    keys = texts.select("id", F.inline(json_tree.members(F.to_json(F.struct("id", "t"))))).where("key = 'id'")
+    assert keys.where("id = value").count() == 3000
