@@ -67,5 +67,5 @@ def split_relational(records: DataFrame, table: Column | None = None, key: Colum
     """
     table = F.col("entity") if table is None else table
     key = F.concat_ws("/", "page_id", "position") if key is None else key
-    rows = F.arrow_udf(_rows, ROWS)(F.struct(F.col("record"), table.alias("table"), key.alias("key")))
+    rows = json_tree.in_parts(_rows, ROWS)(F.struct(F.col("record"), table.alias("table"), key.alias("key")))
     return records.select(*keep, F.inline(rows))

@@ -2,10 +2,12 @@ import json
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from landform.operators import profile
+from landform.functions.json_tree import PART_BYTES
+from landform.operators import profile, relational
 from landform.operators import tables as tb
 from landform.operators.batches import wide_batches
 from landform.operators.relational import split_relational
@@ -33,6 +35,20 @@ def test_family_joins_every_child_to_one_parent(spark, tmp_path):
     assert deals.where("page_id_2 = 'own'").count() == 1
 
 
+def test_many_records_are_split_in_small_parts(spark, monkeypatch):
+    split = relational._rows
+
+    def limited(records: pa.Array) -> pa.Array:
+        assert records.nbytes <= PART_BYTES
+        return split(records)
+
+    monkeypatch.setattr(relational, "_rows", limited)
+    text = F.to_json(F.struct("id", F.repeat(F.lit("x"), 2000).alias("t"), F.array(F.struct(F.col("id").alias("n"))).alias("parts")))
+    records = spark.range(3000, numPartitions=1).select("id", text.alias("record"))
+    family = split_relational(records, F.lit("t"), F.col("id").cast("string"), ("id",)).groupBy("table_name").count().collect()
+    assert {r["table_name"]: r["count"] for r in family} == {"t": 3000, "t_parts": 3000}
+
+
 def column_of(values):
     """Type of a column and its values, decided over all of them."""
     held = [v for v in values if v is not None and not (isinstance(v, str) and not v.strip())]
