@@ -118,3 +118,14 @@ def test_long_batches_are_read_in_small_parts(spark):
     assert len(sizes) == 3000 and sizes[7] == 0 and 0 < max(sizes) <= json_tree.PART_BYTES
     keys = texts.select("id", F.inline(json_tree.members(F.to_json(F.struct("id", "t"))))).where("key = 'id'")
     assert keys.where("id = value").count() == 3000
+
+
+def test_texts_are_parsed_once(spark):
+    """Each step reads a text in one Python evaluation, also where its lists become rows."""
+    pages = spark.createDataFrame([(1, "imobrix", "e", "a", 200, '{"data": [{"x": [1, 2]}, 3, {}]}'), (2, "imobrix", "e", "a", 200, "[]")],
+                                  "page_id long, source string, entity string, account string, http_status int, body string")
+    records = pg.page_records(pages.withColumn("fetched_at", F.current_timestamp()))
+    cells = fl.flatten_long(records)
+    evaluations = lambda df: df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+    assert (evaluations(records), evaluations(cells)) == (1, 2)
+    assert sorted(map(tuple, cells.collect())) == [(1, 1, "x_1", "1"), (1, 1, "x_2", "2")]
