@@ -55,8 +55,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words_of(F.col(text_column)).alias("words"))
     entry = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(_NO_HASH).cast("long").alias("hash")))
     found = texts.select("row", "id", "words", F.explode(F.concat(entry, *(_windows(F.col("words"), n) for n in lengths))).alias("w"))
-    same = (F.col("w.hash") == F.col("hash")) & (F.slice("words", F.col("w.at") + 1, F.col("w.size")) == F.col("window"))
-    found = found.join(known, same).select("row", "id", F.size("words").alias("n_words"), "item", F.struct("w.at", "w.size").alias("span"))
+    # only the hash is a key of the join: as a second one, the words of every window would be copied to look it up
+    same = F.slice("words", F.col("w.at") + 1, F.col("w.size")) == F.col("window")
+    found = (found.join(known, F.col("w.hash") == F.col("hash"))
+             .select("row", "id", F.size("words").alias("n_words"), F.when(same, F.col("item")).alias("item"), F.when(same, F.struct("w.at", "w.size")).alias("span")))
     judged = found.groupBy("row", "id", "n_words").agg(F.collect_set("item").alias("items"), F.collect_set(F.when(F.col("span.size") > 0, F.col("span"))).alias("spans"))
     places = F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["size"] - 1))
     hits = F.sort_array(F.array_distinct(F.flatten(places)))

@@ -59,3 +59,10 @@ def test_empty_tables(spark):
     assert sorted(r.n_words for r in contamination(docs, none).collect()) == [0, 2]
     assert drop_contaminated(docs, none).count() == 2
     assert contamination(docs.limit(0), none).count() == 0
+
+
+def test_windows_are_looked_up_by_hash_alone(spark):
+    docs, items = tables()
+    found = contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    joins = re.findall(r"HashJoin.*", found._jdf.queryExecution().executedPlan().toString())
+    assert joins and not any("slice" in j or "window" in j for j in joins)
