@@ -16,6 +16,10 @@ from landform.llm.arrays import release_memory
 KEPT_WORDS = 600_000
 #: Closing marks that such a tokenizer always splits from a letter before them.
 MARKS = ".,;:!?|#$%&*)"
+#: A space in the tokens of such a tokenizer.
+SPACE = "\u0120"
+#: Words that are encoded as one text.
+TOGETHER = 500
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -31,6 +35,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token[:1] == SPACE]] = True
         self.clear()
 
     def clear(self) -> None:
@@ -42,14 +49,16 @@ class WordEncoder:
         self.n = 0
 
     def _add(self, ids: list[list[int]], words: list[str], known: dict, lead: str) -> None:
-        end = self.ends[self.n]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        total, n = int(lengths.sum()), self.n + len(words)
+        self._keep(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths, words, known, lead)
+
+    def _keep(self, ids: np.ndarray, lengths: np.ndarray, words: list[str], known: dict, lead: str) -> None:
+        end, total, n = self.ends[self.n], len(ids), self.n + len(words)
         while end + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while n + 1 > len(self.opens):
             self.ends, self.opens, self.closes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.ends, self.opens, self.closes))
-        self.ids[end:end + total] = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, total)
+        self.ids[end:end + total] = ids
         self.ends[self.n + 1:n + 1] = end + np.cumsum(lengths)
         if lead:
             self.opens[self.n:n] = [not w or w[0].isspace() for w in words]
@@ -60,12 +69,26 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _add_together(self, words: list[str], known: dict, lead: str) -> list[str]:
+        """Encode many words that follow a space as one text, parted at the tokens that begin with one. Returns the words left, such as those with white space."""
+        plain = [w for w in words if w.split() == [w]]
+        ids = self._encode([lead + lead.join(plain[i:i + TOGETHER]) for i in range(0, len(plain), TOGETHER)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in ids)])
+        begins = np.flatnonzero(self.spaced[ids])
+        if len(begins) != len(plain):
+            return words
+        self._keep(ids, np.diff(begins, append=len(ids)), plain, known, lead)
+        return [w for w in words if w not in known]
+
     def _look_up(self, words: list[str], known: dict, lead: str) -> np.ndarray:
         """Number of each word, new ones included. A word's closing marks are encoded apart from its letters."""
         if new := list({w: 0 for w in words if w not in known}):
             stems = [w.rstrip(MARKS) for w in new]
             stems = [s if s and s[-1].isalpha() else w for s, w in zip(stems, new)]
-            if fresh := list({s: 0 for s in stems if s not in known}):
+            fresh = list({s: 0 for s in stems if s not in known})
+            if lead:
+                fresh = self._add_together(fresh, known, lead)
+            if fresh:
                 self._add(self._encode([lead + s for s in fresh]), fresh, known, lead)
             if ended := [(w, s) for w, s in zip(new, stems) if len(w) > len(s) and w not in known]:
                 tails = {w[len(s):]: 0 for w, s in ended}
@@ -88,7 +111,7 @@ class WordEncoder:
         bounds = parts.offsets.to_numpy().astype(np.int64)
         words = parts.flatten().dictionary_encode()
         bounds -= bounds[0]
-        units = self._look_up(words.dictionary.to_pylist(), self.later, " ")[words.indices.to_numpy()]
+        units = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.later, " ")[words.indices.to_numpy()]
         later = np.ones(len(units), bool)
         later[bounds[:-1]] = False
         units[~later] = self._look_up(words.take(pa.array(bounds[:-1])).to_pylist(), self.first, "")

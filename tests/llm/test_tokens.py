@@ -31,6 +31,15 @@ def test_word_encoder_equals_the_tokenizer(texts, ids):
     assert [got[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == ids
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    encoder, words = WordEncoder(tokenizer_file()), [f"w{i}q" for i in range(3000)]
+    sent, encode = [], encoder._encode
+    encoder._encode = lambda texts: sent.extend(texts) or encode(texts)
+    got, _ = encoder.encode(pa.array([" ".join(words)]))
+    assert got.tolist() == encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    assert len(sent) < 20
+
+
 def test_frames_round_trip_and_show_damage():
     r = np.random.default_rng(1)
     for ids in ([], [7], [7] * 9000, r.integers(0, 70000, 10000), r.zipf(1.3, 30000) % 2**32):
