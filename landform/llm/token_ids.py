@@ -19,7 +19,7 @@ MARKS = ".,;:!?|#$%&*)"
 #: A space in the tokens of such a tokenizer.
 SPACE = "\u0120"
 #: Words that are encoded as one text.
-TOGETHER = 500
+TOGETHER = 200
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -44,25 +44,16 @@ class WordEncoder:
         self.first, self.later = {}, {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int32)
-        self.opens = np.zeros(1 << 14, bool)
-        self.closes = np.zeros(1 << 14, bool)
-        self.n = 0
+        self.n = 1  # the first has no ids
 
-    def _add(self, ids: list[list[int]], words: list[str], known: dict, lead: str) -> None:
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._keep(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths, words, known, lead)
-
-    def _keep(self, ids: np.ndarray, lengths: np.ndarray, words: list[str], known: dict, lead: str) -> None:
+    def _keep(self, ids: np.ndarray, lengths: np.ndarray, words: list[str], known: dict) -> None:
         end, total, n = self.ends[self.n], len(ids), self.n + len(words)
         while end + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + 1 > len(self.opens):
-            self.ends, self.opens, self.closes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.ends, self.opens, self.closes))
+        while n + 1 > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.ids[end:end + total] = ids
         self.ends[self.n + 1:n + 1] = end + np.cumsum(lengths)
-        if lead:
-            self.opens[self.n:n] = [not w or w[0].isspace() for w in words]
-        self.closes[self.n:n] = [w[-1].isspace() if w else bool(lead) for w in words]
         known.update(zip(words, range(self.n, n)))
         self.n = n
 
@@ -77,26 +68,36 @@ class WordEncoder:
         begins = np.flatnonzero(self.spaced[ids])
         if len(begins) != len(plain):
             return words
-        self._keep(ids, np.diff(begins, append=len(ids)), plain, known, lead)
-        return [w for w in words if w not in known]
+        self._keep(ids, np.diff(begins, append=len(ids)), plain, known)
+        return [w for w in words if w not in known] if len(plain) < len(words) else []
 
     def _look_up(self, words: list[str], known: dict, lead: str) -> np.ndarray:
-        """Number of each word, new ones included. A word's closing marks are encoded apart from its letters."""
-        if new := list({w: 0 for w in words if w not in known}):
-            stems = [w.rstrip(MARKS) for w in new]
-            stems = [s if s and s[-1].isalpha() else w for s, w in zip(stems, new)]
-            fresh = list({s: 0 for s in stems if s not in known})
+        """Number of each word, new ones included."""
+        found = np.fromiter(map(known.get, words, itertools.repeat(-1)), np.int32, len(words))
+        if len(new := np.flatnonzero(found < 0)):
+            new_words = [words[i] for i in new.tolist()]
+            fresh = list(dict.fromkeys(new_words))
             if lead:
                 fresh = self._add_together(fresh, known, lead)
             if fresh:
-                self._add(self._encode([lead + s for s in fresh]), fresh, known, lead)
-            if ended := [(w, s) for w, s in zip(new, stems) if len(w) > len(s) and w not in known]:
-                tails = {w[len(s):]: 0 for w, s in ended}
-                tails = dict(zip(tails, self._encode(list(tails))))
-                at = [known[s] for _, s in ended]
-                self._add([self.ids[self.ends[i]:self.ends[i + 1]].tolist() + tails[w[len(s):]] for i, (w, s) in zip(at, ended)],
-                          [w for w, _ in ended], known, lead)
-        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+                ids = self._encode([lead + w for w in fresh])
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                self._keep(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths, fresh, known)
+            found[new] = np.fromiter(map(known.__getitem__, new_words), np.int32, len(new))
+        return found
+
+    def _ids_of(self, words: pa.Array, known: dict, lead: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` end to end, and how many each has. A word's closing marks are encoded apart from its letters."""
+        stems = pc.utf8_rtrim(words, MARKS)
+        stems = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+        marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+        units = np.zeros((len(words), 2), np.int32)
+        different = stems.dictionary_encode()
+        units[:, 0] = self._look_up(_texts(different.dictionary), known, lead)[different.indices.to_numpy()]
+        ended = np.flatnonzero(marks)
+        units[ended, 1] = self._look_up([w[-n:] for w, n in zip(_texts(words.take(pa.array(ended))), marks[ended].tolist())], self.first, "")
+        ids, ends = _gathered(self.ids, self.ends, units.ravel())
+        return ids, np.diff(ends[::2])
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end and the n + 1 offsets of the texts; null is empty. Special tokens are ordinary text."""
@@ -111,22 +112,45 @@ class WordEncoder:
         bounds = parts.offsets.to_numpy().astype(np.int64)
         words = parts.flatten().dictionary_encode()
         bounds -= bounds[0]
-        units = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.later, " ")[words.indices.to_numpy()]
-        later = np.ones(len(units), bool)
-        later[bounds[:-1]] = False
-        units[~later] = self._look_up(words.take(pa.array(bounds[:-1])).to_pylist(), self.first, "")
-        torn = np.flatnonzero(self.closes[units[:-1]] & self.opens[units[1:]] & later[1:])
+        units, later = words.indices.to_numpy().copy(), words.dictionary
+        first = later.take(pa.array(units[bounds[:-1]]))
+        tables = [self._ids_of(later, self.later, " "), self._ids_of(first, self.first, "")]
+        units[bounds[:-1]] = np.arange(len(later), len(later) + len(first))
+        opens = np.concatenate([_blank(later, 0, 1), np.zeros(len(first), bool)])
+        closes = np.concatenate([_blank(later, -1, None), _blank(first, -1, None) & (pc.binary_length(first).to_numpy() > 0)])
+        torn = np.flatnonzero(closes[units[:-1]] & opens[units[1:]])
         if len(torn):
-            pieces = [units[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            pieces, n = [units[a:b] for a, b in zip(bounds[:-1], bounds[1:])], len(opens)
             for i in np.unique(np.searchsorted(bounds, torn, "right") - 1):
-                pieces[i] = self._look_up(_CUT.split(texts[int(i)].as_py()), self.first, "")
+                cut = pa.array(_CUT.split(texts[int(i)].as_py()), pa.large_string())
+                tables.append(self._ids_of(cut, self.first, ""))
+                pieces[i] = np.arange(n, n + len(cut))
+                n += len(cut)
             units = np.concatenate(pieces)
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        begin = self.ends[units]
-        length = self.ends[units + 1] - begin
-        stop = np.concatenate([[0], np.cumsum(length)])
-        places = np.arange(stop[-1], dtype=np.int32) + np.repeat(begin - stop[:-1].astype(np.int32), length)
-        return self.ids[places], stop[bounds]
+        ids, lengths = (np.concatenate(x) for x in zip(*tables))
+        ids, stop = _gathered(ids, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), units)
+        return ids, stop[bounds]
+
+
+def _texts(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def _gathered(ids: np.ndarray, ends: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``units`` end to end, and their n + 1 bounds; those of unit i are [ends[i]] to [ends[i + 1]] of ``ids``."""
+    begin = ends[units]
+    length = ends[units + 1] - begin
+    stop = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+    places = np.arange(stop[-1], dtype=np.int32)
+    places += np.repeat(begin - stop[:-1].astype(np.int32), length)
+    return ids[places], stop
+
+
+def _blank(words: pa.Array, start: int, stop: int | None) -> np.ndarray:
+    """Whether the one character of each word from ``start`` to ``stop`` is white space; true for an empty word."""
+    ends = pc.utf8_slice_codeunits(words, start, stop)
+    return pc.or_(pc.utf8_is_space(ends), pc.equal(ends, "")).to_numpy(zero_copy_only=False)
 
 
 @functools.lru_cache(1)

@@ -40,6 +40,12 @@ def test_new_words_are_encoded_many_at_a_time():
     assert len(sent) < 20
 
 
+def test_words_that_differ_in_closing_marks_only_are_kept_once():
+    encoder = WordEncoder(tokenizer_file())
+    encoder.encode(pa.array(["rivers, rivers; rivers! (rivers) rivers."]))
+    assert set(encoder.later) == {"rivers", "(rivers"}
+
+
 def test_frames_round_trip_and_show_damage():
     r = np.random.default_rng(1)
     for ids in ([], [7], [7] * 9000, r.integers(0, 70000, 10000), r.zipf(1.3, 30000) % 2**32):
