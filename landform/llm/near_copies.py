@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from landform.llm import blocks as B
 from landform.llm.arrays import lower_ascii, mix, shingle_sets, text_bytes
@@ -202,17 +201,16 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
                               F.coalesce(F.col("head.row") == F.col("row"), F.lit(True)).alias("first"))
 
 
-def keep_rows(stored: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The documents of the stored blocks whose ``block`` and ``row`` are in ``rows``, with the columns of ``schema``."""
-    def pick(docs: pa.Table, kept: pa.Table) -> pa.Table:
-        docs = docs.filter(pa.array(np.isin(docs["row"].to_numpy(), kept["row"].to_numpy()))).combine_chunks()
-        inner = docs["doc"].chunk(0) if docs["doc"].num_chunks else pa.array([], docs.schema.field("doc").type)
-        return pa.table([inner.field(f.name) for f in schema], names=schema.names)
+def keep_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of the stored blocks whose ``block`` and ``row`` are in ``rows``.
 
-    return stored.groupBy("block").cogroup(rows.select("block", "row").groupBy("block")).applyInArrow(pick, schema)
+    Texts stream past the row numbers of their block: they are neither moved, sorted nor gathered.
+    """
+    kept = rows.groupBy("block").agg(F.collect_set("row").alias("kept"))
+    return stored.join(kept.hint("shuffle_hash"), "block").where(F.array_contains("kept", F.col("row"))).select("doc.*")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """One document of each group of ``near_copy_groups``, the one with the smallest id, all columns as they were."""
     stored, groups = near_copy_groups(docs, id_column, text_column, words, percent)
-    return keep_rows(stored, groups.where("first"), docs.schema)
+    return keep_rows(stored, groups.where("first"))

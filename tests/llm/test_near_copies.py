@@ -2,6 +2,7 @@ import random
 import re
 
 from landform.llm import near_copies
+from landform.llm.blocks import store_blocks
 from landform.llm.near_copies import drop_near_copies, near_copy_groups
 
 
@@ -55,3 +56,12 @@ def test_keeps_one_of_each_group_with_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in by_hand(data).values()} | {500})
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_kept_texts_are_neither_sorted_nor_moved(spark, capsys):
+    stored = store_blocks(spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string"))
+    kept = near_copies.keep_rows(stored, stored.select("block", "row").where("doc.doc_id % 3 = 0"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 50, 3))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and not any(step in plan for step in ("Arrow", "Sort", "Exchange"))
