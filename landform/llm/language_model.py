@@ -116,7 +116,7 @@ class LogBilinear:
 
     def _shared(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
         """Order of the tokens by class; for each class of several words the tokens' bounds in it and the words' bounds."""
-        order = np.argsort(classes, kind="stable")
+        order = np.argsort(classes.astype(np.min_scalar_type(len(self.share))), kind="stable")  # narrow numbers are sorted by radix
         ends = np.searchsorted(classes[order], np.arange(len(self.cuts)))
         some = np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.cuts) > 1))
         return order, list(zip(ends[some].tolist(), ends[some + 1].tolist(), self.cuts[some].tolist(), self.cuts[some + 1].tolist()))
@@ -130,7 +130,7 @@ class LogBilinear:
         words, out, inner, places = self.parts(self.rows)
         word_sums, out_sums, inner_sums, place_sums = self.parts(self.squares)
         column, slot = np.arange(WIDTH), np.zeros(len(words), np.int64)
-        odds = np.log(NOISE * self.share).astype(np.float32)
+        odds, ones = np.log(NOISE * self.share).astype(np.float32), np.ones(len(inner), np.float32)
 
         def add(ids, rows, n):
             return np.bincount((ids[:, None] * WIDTH + column).ravel(), rows.ravel(), n * WIDTH).reshape(n, WIDTH).astype(np.float32)
@@ -159,8 +159,10 @@ class LogBilinear:
             for i, j, b, c in shared:
                 h, w = ordered[i:j], inner[b:c]
                 miss = h @ w.T
-                np.exp(np.minimum(miss, 80, out=miss), out=miss)
-                miss *= -1 / (miss @ np.ones(c - b, np.float32))[:, None]
+                if miss.max() > 80:
+                    np.minimum(miss, 80, out=miss)
+                np.exp(miss, out=miss)
+                miss *= -1 / (miss @ ones[:c - b])[:, None]
                 miss[np.arange(j - i), place[i:j] - b] += 1
                 np.matmul(miss, w, out=back[i:j])
                 step(w, inner_sums[b:c], miss.T @ h)
@@ -190,7 +192,9 @@ class LogBilinear:
             found = scores[np.arange(len(own)), own]
             top = scores.max()
             scores -= top
-            np.exp(np.maximum(scores, -80, out=scores), out=scores)
+            if scores.min() < -80:
+                np.maximum(scores, -80, out=scores)
+            np.exp(scores, out=scores)
             return found - top - np.log(scores @ np.ones(len(rows), np.float32))
 
         for a in range(0, len(targets), 16 * BATCH):
@@ -248,11 +252,12 @@ def _train(parts: DataFrame, model: LogBilinear, n_parts: int) -> None:
 
 def _different(words: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     order = np.argsort(words)
-    first = np.flatnonzero(np.concatenate([[True], words[order][1:] != words[order][:-1]])) if len(words) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(weights[order], first) if len(first) else np.zeros(0, np.int64)
+    ordered = words[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(words)])
+    sums = np.add.reduceat(weights[order], first) if weights is not None and len(first) else np.zeros(0, np.int64)
     place = np.empty(len(words), np.int64)
     place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
-    return words[order][first], order[first], sums, place
+    return ordered[first], order[first], sums, place
 
 
 def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -331,7 +336,7 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
 
     def score(group: pa.Table, counts: pa.Table) -> pa.Table:
         words, endings, bounds = tokens(group["c1"])
-        unique, _, _, place = _different(words, np.zeros(len(words), np.int64))
+        unique, _, _, place = _different(words)
         order, _, _ = B.by_bucket(unique, buckets)
         count = np.zeros(len(unique), np.int64)
         count[order] = B.joined(counts.sort_by("bucket")["counts"], np.int64)

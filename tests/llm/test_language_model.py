@@ -63,3 +63,14 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", None), (2, "a", False)], "doc_id long, text string, learn boolean")
     assert [(r.n_known, r.train_tokens) for r in score_texts(docs, "learn").collect()] == [(0, 0)] * 2
     assert score_texts(docs.limit(0), "learn").count() == 0
+
+
+def test_scores_are_clipped_only_where_they_are_extreme(monkeypatch):
+    model = LogBilinear(1000 / np.arange(1, 301), np.full(language_model.ENDINGS + 1, 20.0))
+    every = np.arange(300 + language_model.ENDINGS + 1, dtype=np.int32)
+    before, clipped, maximum = np.full((language_model.BACK, len(every)), 3), [], np.maximum
+    monkeypatch.setattr(np, "maximum", lambda *a, **k: clipped.append(1) or maximum(*a, **k))
+    model.log10(every, before)
+    assert not clipped
+    model.parts(model.rows)[1][5, -1] = 500
+    assert np.isfinite(model.log10(every, before)).all() and clipped
